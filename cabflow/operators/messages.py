@@ -48,6 +48,39 @@ def _text(col: str) -> Column:
     return F.col(col).cast("string")
 
 
+# Text fields of a trip message; the JSON reader would silently turn a number or an
+# object in them into text, so their JSON type is checked on the raw text.
+STRING_WIRE = [f.name for f in TRIP_WIRE_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+
+
+def _field_pattern(names: list[str], value_start: str) -> str:
+    """Regex for a top-level-looking `"name": <value>` whose value starts with `value_start`.
+
+    The key's quotes must be unescaped, so the names inside another field's text do
+    not match.
+    """
+    return r'(?<!\\)"(' + "|".join(names) + r')"\s*:\s*' + value_start
+
+
+def wrong_json_types(raw: Column, string_fields: list[str] | None = None,
+                     numeric_fields: list[str] | None = None) -> Column:
+    """True when a text field holds a non-text JSON value, or a numeric field holds text.
+
+    Spark's JSON reader accepts both (a number read as text, or "NaN" quoted); the wire
+    format allows neither. Null text gives false.
+    """
+    strings = STRING_WIRE if string_fields is None else string_fields
+    numbers = _NUMERIC_WIRE if numeric_fields is None else numeric_fields
+    conds = []
+    if strings:
+        conds.append(raw.rlike(_field_pattern(strings, r"[-0-9tf\[{]")))
+    if numbers:
+        conds.append(raw.rlike(_field_pattern(numbers, '"')))
+    if not conds:
+        return F.lit(False)
+    return F.coalesce(reduce(lambda a, b: a | b, conds), F.lit(False))
+
+
 # --- trip messages -----------------------------------------------------------------
 
 def decode_trip_json(messages: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -63,7 +96,7 @@ def decode_trip_json(messages: DataFrame, value_col: str = "value", keep: list[s
     raw = _text(value_col)
     parsed = F.from_json(raw, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     staged = messages.select(*keep, raw.alias("raw_value"), parsed.alias("_m"))
-    corrupt = F.col(f"_m.{CORRUPT}").isNotNull()
+    corrupt = F.col(f"_m.{CORRUPT}").isNotNull() | wrong_json_types(F.col("raw_value"))
     fields = [F.when(~corrupt, F.col(f"_m.{f.name}")).alias(f.name) for f in TRIP_WIRE_SCHEMA.fields]
     return staged.select(*keep, "raw_value", F.coalesce(corrupt, F.lit(False)).alias("is_corrupt"), *fields)
 
@@ -184,13 +217,22 @@ def decode_flow_fields(messages: DataFrame, value_col: str = "value", keep: list
     is not a JSON object gives all nulls. Reading four fields keeps the parse narrow.
     """
     keep = MESSAGE_KEYS if keep is None else keep
-    parsed = F.from_json(_text(value_col), FLOW_FIELD_SCHEMA, {"mode": "PERMISSIVE"})
-    staged = messages.select(*keep, parsed.alias("_f"))
-    return staged.select(
+    raw = _text(value_col)
+    parsed = F.from_json(raw, FLOW_FIELD_SCHEMA, {"mode": "PERMISSIVE"})
+    staged = messages.select(*keep, raw.alias("_raw"), parsed.alias("_f"))
+
+    def field(f: T.StructField) -> Column:
+        c = F.col(f"_f.{f.name}")
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(~wrong_json_types(F.col("_raw"), [f.name], []), c)
+        return c.alias(f.name)
+
+    fields = staged.select(*keep, *[field(f) for f in FLOW_FIELD_SCHEMA.fields])
+    return fields.select(
         *keep,
-        *[F.col(f"_f.{f.name}").alias(f.name) for f in FLOW_FIELD_SCHEMA.fields],
-        parse_time_text(F.col("_f.tpep_pickup_datetime")).alias("pickup_time"),
-        parse_time_text(F.col("_f.tpep_dropoff_datetime")).alias("dropoff_time"),
+        *[f.name for f in FLOW_FIELD_SCHEMA.fields],
+        parse_time_text(F.col("tpep_pickup_datetime")).alias("pickup_time"),
+        parse_time_text(F.col("tpep_dropoff_datetime")).alias("dropoff_time"),
     )
 
 

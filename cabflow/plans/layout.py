@@ -75,5 +75,5 @@ class TripTables:
         return self.path("flow_updates")
 
     def topic_files(self, name: str) -> str:
-        """Glob of a topic's landed files, usable as a streaming file source."""
-        return f"{self.folder.rstrip('/')}/{name}*.parquet"
+        """Glob matching a topic's landed Parquet data, usable as a streaming file source."""
+        return f"{self.folder.rstrip('/')}/{name}.parquet*"

@@ -232,8 +232,8 @@ def net_flow_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.net_flow(flow.trip_record_events(trips(spark, data_dir)))
 
 
-def stream_flow_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded update fields (batch form; the streaming job reads the same way)."""
+def flow_update_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded update fields of the landed flow topic, read as a batch."""
     return messages.decode_flow_updates(_updates(spark, data_dir))
 
 
