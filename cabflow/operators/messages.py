@@ -178,7 +178,7 @@ def dead_letters(routed: DataFrame) -> DataFrame:
     return routed.where(F.col("is_dead_letter")).select("value")
 
 
-def encode_trip_json(trips: DataFrame) -> DataFrame:
+def encode_trip_json(trips: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One unkeyed JSON message per trip: every field present, nulls as null, times as text.
 
     Times are written 'yyyy-MM-dd HH:mm:ss' in UTC; passenger_count and RatecodeID
@@ -197,7 +197,7 @@ def encode_trip_json(trips: DataFrame) -> DataFrame:
     # to_json quotes non-finite numbers; numeric fields carry them as bare tokens.
     names = "|".join(_NUMERIC_WIRE)
     text = F.regexp_replace(text, f'"({names})":"(NaN|Infinity|-Infinity)"', '"$1":$2')
-    return trips.select(F.lit(None).cast("string").alias("key"), text.alias("value"))
+    return trips.select(*(keep or []), F.lit(None).cast("string").alias("key"), text.alias("value"))
 
 
 # --- trip times and zones only ------------------------------------------------------

@@ -108,22 +108,23 @@ def borough_summary(silver: DataFrame, zones: DataFrame, month: str | YearMonth)
 
 
 # Sort order of each summary: its key ascending, or busiest first with the key as tie-break.
-SUMMARY_ORDER: dict[str, list[Column]] = {
-    "daily_summary": [F.col("pickup_date").asc_nulls_first()],
-    "hourly_summary": [F.col("pickup_hour").asc_nulls_first()],
-    "location_summary": [
-        F.col("trip_count").desc(),
-        F.col("PULocationID").asc_nulls_first(),
-        F.col("pickup_zone_name").asc_nulls_first(),
-        F.col("pickup_borough").asc_nulls_first(),
-    ],
-    "borough_summary": [F.col("trip_count").desc(), F.col("Borough").asc_nulls_first()],
+# (column, descending) pairs; ascending order puts null first.
+SUMMARY_ORDER: dict[str, list[tuple[str, bool]]] = {
+    "daily_summary": [("pickup_date", False)],
+    "hourly_summary": [("pickup_hour", False)],
+    "location_summary": [("trip_count", True), ("PULocationID", False), ("pickup_zone_name", False),
+                         ("pickup_borough", False)],
+    "borough_summary": [("trip_count", True), ("Borough", False)],
 }
 
 
+def summary_order(table: str) -> list[Column]:
+    return [F.col(c).desc() if desc else F.col(c).asc_nulls_first() for c, desc in SUMMARY_ORDER[table]]
+
+
 def order_summary(summary: DataFrame, table: str) -> DataFrame:
     """Sort a summary by its presentation order."""
-    return summary.orderBy(*SUMMARY_ORDER[table])
+    return summary.orderBy(*summary_order(table))
 
 
 def rank_summary(summary: DataFrame, table: str, position_col: str = "position") -> DataFrame:
@@ -133,14 +134,14 @@ def rank_summary(summary: DataFrame, table: str, position_col: str = "position")
     the domain rather than by the data volume, so numbering it in one ordered pass is
     cheap.
     """
-    w = Window.orderBy(*SUMMARY_ORDER[table])
+    w = Window.orderBy(*summary_order(table))
     ranked = summary.withColumn(position_col, F.row_number().over(w).cast("int"))
     return ranked.select(position_col, *summary.columns)
 
 
 def top_summary_rows(summary: DataFrame, table: str, k: int = 10, position_col: str = "position") -> DataFrame:
     """The first k rows of a summary in presentation order, with their positions."""
-    top = summary.orderBy(*SUMMARY_ORDER[table]).limit(k)
+    top = summary.orderBy(*summary_order(table)).limit(k)
     return rank_summary(top, table, position_col)
 
 

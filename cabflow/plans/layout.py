@@ -39,6 +39,9 @@ class Lakehouse:
         """Catalog database of this lakehouse's serving tables (derived from the root)."""
         return "serving_" + re.sub(r"[^0-9a-zA-Z]", "_", self.root.rstrip("/").rsplit("/", 1)[-1]).lower()
 
+    def table(self, name: str) -> str:
+        return self._p("tables", name)
+
     def staging(self, name: str) -> str:
         return self._p("_staging", name)
 

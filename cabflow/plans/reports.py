@@ -367,3 +367,21 @@ def scan_gold_month(spark: SparkSession, data_dir: str, table: str = "daily_summ
     return read_gold_month(spark, lake.gold(table), month)
 
 
+
+
+# --- replay publishing ---------------------------------------------------------------------
+
+def publish_trip_messages(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
+    """A sampled time slice published as unkeyed trip messages in pickup order, read back."""
+    from cabflow.sinks.topics import publish_to_folder
+
+    sample = sample_ordered(spark, data_dir, n, seed)
+    numbered = sampling.number_rows(sample, "tpep_pickup_datetime")
+    topic = fresh_workspace(spark, "topic")
+    publish_to_folder(messages.encode_trip_json(numbered, keep=["position"]), topic)
+    landed = read_topic(spark, topic)
+    return landed.select(
+        F.col("msg_offset").alias("position"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+    )
