@@ -15,6 +15,14 @@ class GateError(ValueError):
     """A data-quality gate refused to let a job continue."""
 
 
+class DropRateError(GateError):
+    """Cleaning removed too many rows; carries the measured rate for the run report."""
+
+    def __init__(self, message: str, drop_pct: float):
+        super().__init__(message)
+        self.drop_pct = drop_pct
+
+
 def check_non_empty(row_count: int, dataset: str, year_month: str | None = None) -> int:
     """Return the count, or raise when it is zero."""
     if row_count <= 0:
@@ -50,7 +58,7 @@ def check_drop_rate(raw_count: int, clean_count: int, limit_pct: float = 10.0) -
     """Return the drop rate, or raise when it exceeds the limit (exactly the limit passes)."""
     pct = drop_rate_pct(raw_count, clean_count)
     if pct > limit_pct:
-        raise GateError(f"cleaning removed {pct:.4f}% of rows, above the {limit_pct}% limit")
+        raise DropRateError(f"cleaning removed {pct:.4f}% of rows, above the {limit_pct}% limit", pct)
     return pct
 
 

@@ -22,7 +22,7 @@ from cabflow.operators.cleaning import (
     filter_month,
     first_failed_rule,
 )
-from cabflow.operators.gates import GateError, check_drop_rate, check_non_empty, count_rows
+from cabflow.operators.gates import DropRateError, GateError, check_drop_rate, check_non_empty, count_rows
 from cabflow.operators.profile import profile_layer
 from cabflow.operators.summaries import summaries_from_parts, summary_parts
 from cabflow.plans.layout import Lakehouse
@@ -217,6 +217,8 @@ def backfill_months(spark: SparkSession, raw_path: str, zones_path: str, lake: L
             publish_month(spark, lake, str(ym))
         except (GateError, ValueError) as exc:
             rec["status"], rec["failed_stage"], rec["error"] = "failed", stage, str(exc)
+            if isinstance(exc, DropRateError):
+                rec["drop_pct"] = exc.drop_pct
             out.append(rec)
             break
         out.append(rec)

@@ -291,17 +291,25 @@ def _table_counts(month: str, names: dict[str, str], with_total: bool) -> str:
     )
 
 
-def _backfill() -> str:
+def _backfill(limit_pct: float = 10.0) -> str:
+    """Per-month run report; a month whose clean gate fails stops the range there."""
     rows = []
-    for m in MONTHS:
+    for i, m in enumerate(MONTHS):
         rows.append(
-            f"SELECT '{m}' AS year_month, (SELECT COUNT(*) FROM trip_records WHERE source_month = '{m}') AS raw_rows, "
-            f"(SELECT COUNT(*) FROM ({_silver_select(m)})) AS silver_rows, "
-            f"(WITH {cleaning_ctes(m)} SELECT 100.0 * ((SELECT COUNT(*) FROM month_rows) - (SELECT COUNT(*) FROM silver)) "
-            "/ (SELECT COUNT(*) FROM month_rows)) AS drop_pct"
+            f"SELECT {i} AS seq, '{m}' AS year_month, "
+            f"(SELECT COUNT(*) FROM trip_records WHERE source_month = '{m}') AS raw_rows, "
+            f"(SELECT COUNT(*) FROM ({_silver_select(m)})) AS kept_rows, "
+            f"(WITH {cleaning_ctes(m)} SELECT CASE WHEN (SELECT COUNT(*) FROM month_rows) > 0 THEN "
+            "100.0 * ((SELECT COUNT(*) FROM month_rows) - (SELECT COUNT(*) FROM silver)) "
+            "/ (SELECT COUNT(*) FROM month_rows) END) AS pct"
         )
-    return ("SELECT year_month, raw_rows, silver_rows, CAST(drop_pct AS DOUBLE) AS drop_pct, 'ok' AS status, "
-            f"CAST(NULL AS VARCHAR) AS failed_stage FROM ({' UNION ALL '.join(rows)})")
+    gated = (f"SELECT *, pct IS NULL OR pct > {limit_pct} AS failed FROM ({' UNION ALL '.join(rows)})")
+    ranked = ("SELECT *, COALESCE(SUM(CASE WHEN failed THEN 1 ELSE 0 END) OVER (ORDER BY seq ROWS BETWEEN "
+              f"UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS failed_before FROM ({gated})")
+    return ("SELECT year_month, raw_rows, CASE WHEN failed THEN NULL ELSE kept_rows END AS silver_rows, "
+            "CAST(pct AS DOUBLE) AS drop_pct, CASE WHEN failed THEN 'failed' ELSE 'ok' END AS status, "
+            "CASE WHEN failed THEN 'clean' END AS failed_stage "
+            f"FROM ({ranked}) WHERE failed_before = 0")
 
 
 def _audit(month: str) -> str:
