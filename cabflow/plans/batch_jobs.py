@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from cabflow.model import DEFAULT_RULES, GOLD_TABLES, SOURCE_MONTH, CleaningRules, YearMonth, month_range
 from cabflow.operators.cleaning import (
-    dedup_exact,
     derive_pickup_date,
     fill_defaults,
     filter_month,
@@ -79,34 +78,39 @@ def clean_month(spark: SparkSession, lake: Lakehouse, month: str | YearMonth,
                 rules: CleaningRules = DEFAULT_RULES) -> CleanResult:
     """Clean one source month of bronze into silver, behind the drop-rate gate.
 
-    The month's rows (own source month, pickup date in the month) are deduplicated and
-    filled once, tagged with the first rule each fails, and written to a staging table
-    in the shared folder. That single write cuts the lineage: the gate counts the staged
-    rows, and only when it passes are the kept rows copied into silver (replacing the
-    month's dates) and the rejected ones into quarantine. A failed gate leaves silver
-    unchanged.
+    The month's rows (own source month, pickup date in the month) are deduplicated by a
+    group count over all columns, so each distinct row keeps how many copies it had and
+    the month's row count is their sum, with no separate scan of bronze. The rows are
+    filled, tagged with the first rule each fails and written once to a staging table in
+    the shared folder. That write cuts the lineage: one aggregate over the staged rows
+    gives all three gate counts, and only when the gate passes are the kept rows copied
+    into silver (replacing the month's dates) and the rejected ones into quarantine. A
+    failed gate leaves silver unchanged.
     """
     ym = _ym(month)
     bronze = read_bronze_month(spark, lake, ym)
     in_month = filter_month(bronze, ym)
-    month_count = count_rows(in_month)
-    if month_count == 0:
-        raise GateError(f"bronze has no rows for {ym}; nothing to clean")
 
-    filled = in_month.transform(dedup_exact).transform(fill_defaults, rules)
+    copies = "_copies"
+    distinct = in_month.groupBy(*in_month.columns).agg(F.count(F.lit(1)).alias(copies))
+    filled = distinct.transform(fill_defaults, rules)
     tagged = filled.withColumn("reason", first_failed_rule(filled, rules))
     stage = lake.staging(f"clean-{ym}-{uuid.uuid4().hex[:8]}")
-    tagged.write.mode("errorifexists").partitionBy("pickup_date").parquet(stage)
+    tagged.write.mode("errorifexists").parquet(stage)
     try:
-        staged = spark.read.parquet(stage)
-        staged = staged.select(*tagged.columns)
-        kept = staged.where(F.col("reason").isNull()).drop("reason")
-        rejected = staged.where(F.col("reason").isNotNull())
-        silver_count = count_rows(kept)
+        staged = spark.read.schema(tagged.schema).parquet(stage)
+        counts = staged.agg(
+            F.coalesce(F.sum(copies), F.lit(0)).cast("long").alias("month_count"),
+            F.count_if(F.col("reason").isNull()).alias("kept"),
+            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+        ).first()
+        month_count, silver_count, quarantine_count = int(counts[0]), int(counts[1]), int(counts[2])
+        if month_count == 0:
+            raise GateError(f"bronze has no rows for {ym}; nothing to clean")
         pct = check_drop_rate(month_count, silver_count, rules.max_drop_pct)
-        write_date_partitions(kept, lake.silver)
-        write_date_partitions(rejected, lake.quarantine)
-        quarantine_count = count_rows(rejected)
+        rows = staged.drop(copies)
+        write_date_partitions(rows.where(F.col("reason").isNull()).drop("reason"), lake.silver)
+        write_date_partitions(rows.where(F.col("reason").isNotNull()), lake.quarantine)
     finally:
         delete_own_path(spark, stage)
     return CleanResult(str(ym), month_count, silver_count, quarantine_count, pct)
