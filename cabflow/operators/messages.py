@@ -194,9 +194,15 @@ def encode_trip_json(trips: DataFrame, keep: list[str] | None = None) -> DataFra
         F.struct(*fields),
         {"ignoreNullFields": "false", "timestampFormat": TRIP_TIME_FORMAT, "timeZone": "UTC"},
     )
-    # to_json quotes non-finite numbers; numeric fields carry them as bare tokens.
+    # to_json quotes non-finite numbers; numeric fields carry them as bare tokens. The
+    # rewrite runs only on rows holding such a value, so the common row skips the regex.
     names = "|".join(_NUMERIC_WIRE)
-    text = F.regexp_replace(text, f'"({names})":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+    present = set(trips.columns)
+    wire = [F.col(n).cast("double") for n in _NUMERIC_WIRE if n in present]
+    non_finite = [F.isnan(c) | (F.abs(c) == F.lit(float("inf"))) for c in wire]
+    if non_finite:
+        unquote = F.regexp_replace(text, f'"({names})":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+        text = F.when(reduce(lambda a, b: a | b, non_finite), unquote).otherwise(text)
     return trips.select(*(keep or []), F.lit(None).cast("string").alias("key"), text.alias("value"))
 
 

@@ -112,7 +112,7 @@ def test_decode_flags_corrupt_messages(spark):
 
 def test_encode_then_decode_round_trips_trips(spark):
     rows = [trip(), trip(passenger_count=None, tip_amount=float("nan"), store_and_fwd_flag=None),
-            trip(PULocationID=None, RatecodeID=99)]
+            trip(PULocationID=None, RatecodeID=99), trip(trip_distance=float("inf"), extra=float("-inf"))]
     trips = trip_frame(spark, rows).drop("source_month", "pickup_date")
     encoded = messages.encode_trip_json(trips).selectExpr("0 AS msg_partition", "CAST(0 AS BIGINT) AS msg_offset", "value")
     routed = messages.route_trip_messages(encoded)
