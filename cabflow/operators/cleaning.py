@@ -142,6 +142,26 @@ def clean_trips(df: DataFrame, month: str | YearMonth, rules: CleaningRules = DE
     )
 
 
+def month_clean_counts(df: DataFrame, month: str | YearMonth,
+                       rules: CleaningRules = DEFAULT_RULES) -> tuple[int, int]:
+    """(rows of the month, rows cleaning keeps) from one scan and one shuffle.
+
+    Rows are grouped on all columns, keeping how many copies each distinct row had, so
+    the month's count is the sum of copies and the kept count is the number of distinct
+    rows that pass; partial aggregation collapses repeated rows before the shuffle.
+    """
+    in_month = df.transform(filter_month, month)
+    copies = "_copies"
+    distinct = in_month.groupBy(*in_month.columns).agg(F.count(F.lit(1)).alias(copies))
+    filled = distinct.transform(fill_defaults, rules)
+    kept = first_failed_rule(filled, rules).isNull()
+    row = filled.agg(
+        F.coalesce(F.sum(copies), F.lit(0)).cast("long").alias("month_count"),
+        F.count_if(kept).alias("clean_count"),
+    ).first()
+    return int(row[0]), int(row[1])
+
+
 def quarantine_trips(df: DataFrame, month: str | YearMonth, rules: CleaningRules = DEFAULT_RULES,
                      reason_col: str = "reason") -> DataFrame:
     """Rows of the month that cleaning rejects, after dedup and fill, with their first failed rule."""

@@ -24,7 +24,7 @@ from cabflow.model import (
     YearMonth,
 )
 from cabflow.operators import cleaning, flow, messages, profile, sampling, summaries, zones
-from cabflow.operators.gates import count_rows, drop_rate_report, non_empty_report
+from cabflow.operators.gates import drop_rate_report, non_empty_report
 from cabflow.operators.schema_check import schema_report
 from cabflow.plans import batch_jobs
 from cabflow.plans.layout import Lakehouse, TripTables
@@ -125,9 +125,7 @@ def gate_non_empty(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONT
 def gate_drop_rate(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH,
                    limit: float = DEFAULT_RULES.max_drop_pct) -> DataFrame:
     raw = read_raw_month(spark, _tables(data_dir).trip_records, month)
-    month_rows = cleaning.filter_month(cleaning.derive_pickup_date(raw), month)
-    raw_count = count_rows(month_rows)
-    clean_count = count_rows(cleaning.clean_trips(cleaning.derive_pickup_date(raw), month))
+    raw_count, clean_count = cleaning.month_clean_counts(cleaning.derive_pickup_date(raw), month)
     return drop_rate_report(spark, month, raw_count, clean_count, limit)
 
 

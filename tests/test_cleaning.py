@@ -102,3 +102,12 @@ def test_cleaning_audit_counts_each_step(spark):
 def test_nan_fare_counts_as_missing(spark):
     out = cleaning.quarantine_trips(trip_frame(spark, [trip(fare_amount=math.nan)]), "2026-01").first()
     assert out.reason == "missing_required"
+
+
+def test_month_clean_counts_match_the_cleaned_rows(spark):
+    rows = [trip(), trip(), trip(passenger_count=0), trip(fare_amount=None), trip(trip_distance=float("nan")),
+            trip(trip_distance=float("nan")), trip(tpep_pickup_datetime=dt.datetime(2026, 2, 1, 1, 0, 0))]
+    df = trip_frame(spark, rows)
+    assert cleaning.month_clean_counts(df, "2026-01") == (6, cleaning.clean_trips(df, "2026-01").count())
+    assert cleaning.month_clean_counts(df, "2026-01") == (6, 1)
+    assert cleaning.month_clean_counts(df, "2026-03") == (0, 0)
