@@ -208,10 +208,9 @@ def backfill_months(spark: SparkSession, raw_path: str, zones_path: str, lake: L
     for ym in month_range(first, last):
         rec = {"year_month": str(ym), "raw_rows": None, "silver_rows": None, "drop_pct": None,
                "status": "ok", "failed_stage": None}
-        rec["raw_rows"] = count_rows(read_raw_month(spark, raw_path, ym, check_schema=False))
         stage = "ingest"
         try:
-            ingest_month(spark, raw_path, lake, ym)
+            rec["raw_rows"] = ingest_month(spark, raw_path, lake, ym)
             stage = "clean"
             res = clean_month(spark, lake, ym, rules)
             rec["silver_rows"], rec["drop_pct"] = res.silver_count, res.drop_pct
@@ -220,6 +219,9 @@ def backfill_months(spark: SparkSession, raw_path: str, zones_path: str, lake: L
             stage = "publish"
             publish_month(spark, lake, str(ym))
         except (GateError, ValueError) as exc:
+            if rec["raw_rows"] is None:
+                # ingest refused the month before loading it; count what the file holds
+                rec["raw_rows"] = count_rows(read_raw_month(spark, raw_path, ym, check_schema=False))
             rec["status"], rec["failed_stage"], rec["error"] = "failed", stage, str(exc)
             if isinstance(exc, DropRateError):
                 rec["drop_pct"] = exc.drop_pct

@@ -55,3 +55,17 @@ def test_month_without_rows_is_refused(spark, workdir):
     lake = _bronze(spark, workdir, [trip()])
     with pytest.raises(GateError):
         batch_jobs.clean_month(spark, lake, "2026-03")
+
+
+def test_backfill_stops_at_a_month_without_rows(spark, workdir, small_dir):
+    good = [trip(PULocationID=z, DOLocationID=z) for z in range(1, 21)]
+    raw = os.path.join(workdir, "raw")
+    trip_frame(spark, good).drop("pickup_date").write.parquet(raw)
+    lake = Lakehouse(os.path.join(workdir, "lake"))
+    zones = os.path.join(small_dir, "taxi_zones.parquet")
+    recs = batch_jobs.backfill_months(spark, raw, zones, lake, "2026-01", "2026-03")
+    assert [(r["year_month"], r["raw_rows"], r["silver_rows"], r["status"], r["failed_stage"]) for r in recs] == [
+        ("2026-01", 20, 20, "ok", None),
+        ("2026-02", 0, None, "failed", "ingest"),
+    ]
+    assert recs[0]["drop_pct"] == 0.0 and recs[1]["drop_pct"] is None
