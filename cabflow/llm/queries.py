@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import line_frequency, sharding, token_counts, toxicity
+from cabflow.llm import line_frequency, near_dedup, sharding, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,9 @@ def quality_by_line_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & ~F.col("depleted")).alias("kept"), "n_template_words",
     )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their word pairs, with the one that stays."""
+    rule = near_dedup.NearDuplicates(words=2)
+    return near_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"), rule=rule)
