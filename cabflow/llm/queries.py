@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import line_frequency, near_dedup, sharding, token_counts, toxicity
+from cabflow.llm import decontamination, line_frequency, near_dedup, sharding, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,8 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 percent of their word pairs, with the one that stays."""
     rule = near_dedup.NearDuplicates(words=2)
     return near_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"), rule=rule)
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items found in documents, with the place and similarity of each."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -6,6 +6,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 MOST_WORDS = 500_000
+PUNCTUATION = b"!\"#$%&'()*+,./:;<=>?@[\\]^_`{|}~"
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -26,6 +27,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def plain_words(text: str | None) -> list[bytes]:
+    """Words in lower case without ASCII punctuation."""
+    return (text or "").lower().encode("utf-8", "replace").translate(None, PUNCTUATION).split()
+
+
 def word_hashes(text: bytes | None, known: WordHashes) -> np.ndarray:
     """One hash per word. Words are split at ASCII white space; A-Z counts as a-z."""
     words = (text or b"").lower().split()

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.llm.shingles import plain_words
+
 BUCKETS = 1 << 16  # rows of the embedding table; row 0 stays zero
 PREFIXES = (3, 4, 5, 6, 7)  # bytes of a word's beginning that are hashed besides the whole word
 DIMENSIONS = 8
@@ -29,7 +31,6 @@ FILTERS = 8  # per width
 WIDTHS = (1, 2, 3)
 PAD = WIDTHS[-1] - 1
 WORDS_AT_ONCE = 400_000
-PUNCTUATION = b"!\"#$%&'()*+,./:;<=>?@[\\]^_`{|}~"
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,6 @@ class FitSample:
     longest: int = 100_000
 
 
-def split_words(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "replace").translate(None, PUNCTUATION).split()
-
-
 def hashed_parts(word: bytes) -> list[int]:
     """Embedding rows of a word; beginnings that it does not have point to the zero row."""
     return [1 + crc32(word) % (BUCKETS - 1)] + [
@@ -225,7 +222,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample: FitSample = FitS
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: FitSample = FitSample()) -> ToxicityModel:
     rows = labelled_sample(docs, labels, sample)
-    return fit_model([split_words(t) for t in rows["text"]], rows["toxic"].to_numpy(),
+    return fit_model([plain_words(t) for t in rows["text"]], rows["toxic"].to_numpy(),
                      [x if isinstance(x, str) else None for x in rows["lang"]])
 
 
@@ -237,7 +234,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
         for batch in batches:
             raw, waiting, n_words = [], [], 0
             for text in batch:
-                words = split_words(text)
+                words = plain_words(text)
                 if waiting and n_words + len(words) > WORDS_AT_ONCE:
                     raw.append(model.raw_scores(waiting))
                     waiting, n_words = [], 0
