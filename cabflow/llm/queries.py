@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import decontamination, line_frequency, near_dedup, sharding, token_counts, toxicity
+from cabflow.config import fresh_workspace
+from cabflow.llm import decontamination, line_frequency, near_dedup, sharding, token_counts, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +63,15 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items found in documents, with the place and similarity of each."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, read them back, and describe each page's record."""
+    folder = fresh_workspace(spark, "archives")
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    page = lambda uri: F.regexp_extract(uri, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
+    records = warc.read_archives(spark, folder, with_payload=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+    stored = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("stored_bytes"))
+    return records.join(stored, "refers_to", "left").select(
+        "page_id", F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
