@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.config import fresh_workspace
-from cabflow.llm import decontamination, line_frequency, near_dedup, sharding, token_counts, toxicity, warc
+from cabflow.llm import decontamination, line_frequency, near_dedup, personal_data, sharding, token_counts, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,17 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("stored_bytes"))
     return records.join(stored, "refers_to", "left").select(
         "page_id", F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all places."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, personal_data.KINDS), F.sha2(places(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        places(F.array_sort(F.concat("base", "learned"))).alias("spans"))
