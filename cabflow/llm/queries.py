@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.config import fresh_workspace
-from cabflow.llm import decontamination, line_frequency, near_dedup, personal_data, sharding, token_counts, toxicity, warc
+from cabflow.llm import decontamination, line_frequency, near_dedup, personal_data, sampled_pieces, sharding, token_counts, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +89,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", *map(number, personal_data.KINDS), F.sha2(places(F.col("base")).cast("binary"), 256).alias("base_sha256"),
                         places(F.array_sort(F.concat("base", "learned"))).alias("spans"))
+
+
+def sample_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different random segmentations of every document, with their pieces and probabilities."""
+    return sampled_pieces.sample_pieces(_table(spark, data_dir, "documents"), k=2)

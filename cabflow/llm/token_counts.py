@@ -114,6 +114,26 @@ class CountingTransducer:
         return tokens
 
 
+def split_chunks(text: str | None) -> list[str]:
+    """Cut a text at every blank that follows another character; each chunk comes without its first blank.
+
+    Further blanks belong to the chunk they lead to.
+    """
+    if not text:
+        return []
+    chunks = text.replace(BLANK, " ").split(" ")
+    if "" not in chunks:
+        return chunks
+    joined, blanks = [], 0
+    for chunk in chunks[:-1]:
+        if chunk:
+            joined.append(BLANK * blanks + chunk)
+            blanks = 0
+        else:
+            blanks += 1
+    return [*joined, BLANK * blanks + chunks[-1]]
+
+
 class ChunkCounts(dict):
     """Token counts by chunk; forgets them when there are too many and counts again."""
 
@@ -127,19 +147,7 @@ class ChunkCounts(dict):
         return n
 
     def of_text(self, text: str | None) -> int:
-        if not text:
-            return 0
-        chunks = text.replace(BLANK, " ").split(" ")
-        if "" not in chunks:
-            return sum(map(self.__getitem__, chunks))
-        # several blanks in a row belong to the chunk they lead to
-        total, blanks = 0, 0
-        for chunk in chunks[:-1]:
-            if chunk:
-                total, blanks = total + self[BLANK * blanks + chunk], 0
-            else:
-                blanks += 1
-        return total + self[BLANK * blanks + chunks[-1]]
+        return sum(map(self.__getitem__, split_chunks(text)))
 
 
 def token_count(text: Column, model_file: str | None = None) -> Column:
