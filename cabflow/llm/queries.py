@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.config import fresh_workspace
-from cabflow.llm import decontamination, line_frequency, near_dedup, personal_data, sampled_pieces, sharding, token_counts, toxicity, warc
+from cabflow.llm import decontamination, line_frequency, near_dedup, personal_data, repeated_text, sampled_pieces, sharding, token_counts, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +94,11 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two different random segmentations of every document, with their pieces and probabilities."""
     return sampled_pieces.sample_pieces(_table(spark, data_dir, "documents"), k=2)
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 200-byte stretches that occur more than once."""
+    cleaned = repeated_text.remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
