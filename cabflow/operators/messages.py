@@ -49,36 +49,30 @@ def _text(col: str) -> Column:
 
 
 # Text fields of a trip message; the JSON reader would silently turn a number or an
-# object in them into text, so their JSON type is checked on the raw text.
+# object in them into text, so their JSON type is checked as well.
 STRING_WIRE = [f.name for f in TRIP_WIRE_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 
 
-def _field_pattern(names: list[str], value_start: str) -> str:
-    """Regex for a top-level-looking `"name": <value>` whose value starts with `value_start`.
+def is_one_object(raw: Column) -> Column:
+    """True when the text is exactly one JSON object, with nothing before or after it."""
+    values = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(values) == 1) & F.schema_of_variant(values[0]).startswith("OBJECT"), F.lit(False))
 
-    The key's quotes must be unescaped, so the names inside another field's text do
-    not match.
-    """
-    return r'(?<!\\)"(' + "|".join(names) + r')"\s*:\s*' + value_start
+
+def with_json_types(raw: Column, fields: list[str]) -> Column:
+    """The named top-level fields as variants, which still know their JSON type."""
+    return F.from_json(raw, ", ".join(f"{f} variant" for f in fields), {"allowSingleQuotes": "false"})
 
 
-def wrong_json_types(raw: Column, string_fields: list[str] | None = None,
-                     numeric_fields: list[str] | None = None) -> Column:
+def wrong_json_types(variants: Column, string_fields: list[str], numeric_fields: list[str]) -> Column:
     """True when a text field holds a non-text JSON value, or a numeric field holds text.
 
     Spark's JSON reader accepts both (a number read as text, or "NaN" quoted); the wire
-    format allows neither. Null text gives false.
+    format allows neither. Absent and null fields are right.
     """
-    strings = STRING_WIRE if string_fields is None else string_fields
-    numbers = _NUMERIC_WIRE if numeric_fields is None else numeric_fields
-    conds = []
-    if strings:
-        conds.append(raw.rlike(_field_pattern(strings, r"[-0-9tf\[{]")))
-    if numbers:
-        conds.append(raw.rlike(_field_pattern(numbers, '"')))
-    if not conds:
-        return F.lit(False)
-    return F.coalesce(reduce(lambda a, b: a | b, conds), F.lit(False))
+    kind = lambda name: F.schema_of_variant(variants[name])
+    wrong = [~kind(n).isin("STRING", "VOID") for n in string_fields] + [kind(n) == "STRING" for n in numeric_fields]
+    return reduce(lambda a, b: a | b, [F.coalesce(w, F.lit(False)) for w in wrong])
 
 
 # --- trip messages -----------------------------------------------------------------
@@ -95,8 +89,11 @@ def decode_trip_json(messages: DataFrame, value_col: str = "value", keep: list[s
     schema = T.StructType(TRIP_WIRE_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     raw = _text(value_col)
     parsed = F.from_json(raw, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    staged = messages.select(*keep, raw.alias("raw_value"), parsed.alias("_m"))
-    corrupt = F.col(f"_m.{CORRUPT}").isNotNull() | wrong_json_types(F.col("raw_value"))
+    staged = messages.select(*keep, raw.alias("raw_value"), parsed.alias("_m"),
+                             with_json_types(raw, STRING_WIRE + _NUMERIC_WIRE).alias("_kinds"))
+    blank = F.trim(F.regexp_replace("raw_value", r"\s", " ")) == ""
+    corrupt = (F.col(f"_m.{CORRUPT}").isNotNull() | wrong_json_types(F.col("_kinds"), STRING_WIRE, _NUMERIC_WIRE)
+               | (F.col("raw_value").isNotNull() & ~blank & ~is_one_object(F.col("raw_value"))))
     fields = [F.when(~corrupt, F.col(f"_m.{f.name}")).alias(f.name) for f in TRIP_WIRE_SCHEMA.fields]
     return staged.select(*keep, "raw_value", F.coalesce(corrupt, F.lit(False)).alias("is_corrupt"), *fields)
 
@@ -225,12 +222,13 @@ def decode_flow_fields(messages: DataFrame, value_col: str = "value", keep: list
     keep = MESSAGE_KEYS if keep is None else keep
     raw = _text(value_col)
     parsed = F.from_json(raw, FLOW_FIELD_SCHEMA, {"mode": "PERMISSIVE"})
-    staged = messages.select(*keep, raw.alias("_raw"), parsed.alias("_f"))
+    texts = [f.name for f in FLOW_FIELD_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+    staged = messages.select(*keep, with_json_types(raw, texts).alias("_kinds"), parsed.alias("_f"))
 
     def field(f: T.StructField) -> Column:
         c = F.col(f"_f.{f.name}")
         if isinstance(f.dataType, T.StringType):
-            c = F.when(~wrong_json_types(F.col("_raw"), [f.name], []), c)
+            c = F.when(~wrong_json_types(F.col("_kinds"), [f.name], []), c)
         return c.alias(f.name)
 
     fields = staged.select(*keep, *[field(f) for f in FLOW_FIELD_SCHEMA.fields])
@@ -252,8 +250,7 @@ def decode_flow_updates(messages: DataFrame, value_col: str = "value") -> DataFr
     """
     raw = _text(value_col)
     parsed = F.from_json(raw, FLOW_UPDATE_WIRE_SCHEMA, {"mode": "PERMISSIVE"})
-    is_object = F.json_object_keys(raw).isNotNull()
-    staged = messages.where(is_object).select("msg_partition", "msg_offset", parsed.alias("_u"))
+    staged = messages.where(is_one_object(raw)).select("msg_partition", "msg_offset", parsed.alias("_u"))
     return staged.select(
         "msg_partition", "msg_offset", *[F.col(f"_u.{f.name}").alias(f.name) for f in FLOW_UPDATE_WIRE_SCHEMA.fields]
     )

@@ -42,9 +42,11 @@ def schema_report(spark: SparkSession, declared: T.StructType, found: T.StructTy
     return spark.createDataFrame(compare_schemas(declared, found), SCHEMA_REPORT)
 
 
-def require_schema(declared: T.StructType, found: T.StructType, what: str = "file") -> None:
-    """Raise when any declared column is missing or has another type."""
-    bad = [r for r in compare_schemas(declared, found) if r[3] in ("missing", "type_mismatch")]
+def require_schema(declared: T.StructType, found: T.StructType, what: str = "file",
+                   allow_extra: bool = True) -> None:
+    """Raise when a declared column is missing or has another type, or on extra columns unless allowed."""
+    accepted = ("ok", "extra") if allow_extra else ("ok",)
+    bad = [r for r in compare_schemas(declared, found) if r[3] not in accepted]
     if bad:
         detail = ", ".join(f"{n} ({s}: expected {e}, found {g})" for n, e, g, s in bad)
         raise SchemaMismatch(f"{what} does not match the declared schema: {detail}")

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.model import DEFAULT_RULES, GOLD_TABLES, SOURCE_MONTH, CleaningRules, YearMonth, month_range
+from cabflow.model import DEFAULT_RULES, GOLD_TABLES, RAW_TRIP_SCHEMA, SOURCE_MONTH, CleaningRules, YearMonth, month_range
 from cabflow.operators.cleaning import (
     derive_pickup_date,
     fill_defaults,
@@ -23,9 +23,10 @@ from cabflow.operators.cleaning import (
 )
 from cabflow.operators.gates import DropRateError, GateError, check_drop_rate, check_non_empty, count_rows
 from cabflow.operators.profile import profile_layer
+from cabflow.operators.schema_check import require_schema
 from cabflow.operators.summaries import summaries_from_parts, summary_parts
 from cabflow.plans.layout import Lakehouse
-from cabflow.sinks.files import replace_month_folder, write_date_partitions, write_month_partition
+from cabflow.sinks.files import replace_month_folder, write_month_partition
 from cabflow.sinks.fs import delete_own_path
 from cabflow.sinks.serving import (
     ensure_serving_database,
@@ -34,7 +35,7 @@ from cabflow.sinks.serving import (
     replace_month,
     serving_table_name,
 )
-from cabflow.sources.tables import read_gold_month, read_layer, read_raw_month, read_silver_month, read_zones
+from cabflow.sources.tables import raw_file_schema, read_gold_month, read_layer, read_raw_month, read_silver_month, read_zones
 
 
 def _ym(month: str | YearMonth) -> YearMonth:
@@ -52,6 +53,7 @@ def ingest_month(spark: SparkSession, raw_path: str, lake: Lakehouse, month: str
     Returns the number of rows loaded.
     """
     ym = _ym(month)
+    require_schema(RAW_TRIP_SCHEMA, raw_file_schema(spark, raw_path), raw_path, allow_extra=False)
     raw = read_raw_month(spark, raw_path, ym)
     n = check_non_empty(count_rows(raw), "raw trip file", str(ym))
     replace_month_folder(derive_pickup_date(raw), lake.bronze, ym)
@@ -84,7 +86,8 @@ def clean_month(spark: SparkSession, lake: Lakehouse, month: str | YearMonth,
     filled, tagged with the first rule each fails and written once to a staging table in
     the shared folder. That write cuts the lineage: one aggregate over the staged rows
     gives all three gate counts, and only when the gate passes are the kept rows copied
-    into silver (replacing the month's dates) and the rejected ones into quarantine. A
+    into silver and the rejected ones into quarantine. Both replace the whole month, so days
+    that a new delivery no longer holds disappear. A
     failed gate leaves silver unchanged.
     """
     ym = _ym(month)
@@ -109,8 +112,8 @@ def clean_month(spark: SparkSession, lake: Lakehouse, month: str | YearMonth,
             raise GateError(f"bronze has no rows for {ym}; nothing to clean")
         pct = check_drop_rate(month_count, silver_count, rules.max_drop_pct)
         rows = staged.drop(copies)
-        write_date_partitions(rows.where(F.col("reason").isNull()).drop("reason"), lake.silver)
-        write_date_partitions(rows.where(F.col("reason").isNotNull()), lake.quarantine)
+        replace_month_folder(rows.where(F.col("reason").isNull()).drop("reason"), lake.silver, ym)
+        replace_month_folder(rows.where(F.col("reason").isNotNull()), lake.quarantine, ym)
     finally:
         delete_own_path(spark, stage)
     return CleanResult(str(ym), month_count, silver_count, quarantine_count, pct)
@@ -218,10 +221,11 @@ def backfill_months(spark: SparkSession, raw_path: str, zones_path: str, lake: L
             aggregate_month(spark, lake, zones, ym)
             stage = "publish"
             publish_month(spark, lake, str(ym))
-        except (GateError, ValueError) as exc:
-            if rec["raw_rows"] is None:
-                # ingest refused the month before loading it; count what the file holds
-                rec["raw_rows"] = count_rows(read_raw_month(spark, raw_path, ym, check_schema=False))
+        except Exception as exc:  # any failure belongs in the report, Spark's own errors too
+            if isinstance(exc, GateError) and rec["raw_rows"] is None:
+                rec["raw_rows"] = 0  # the file holds no row of the month
+            if stage == "clean":
+                rec["silver_rows"] = 0  # a failed clean writes nothing
             rec["status"], rec["failed_stage"], rec["error"] = "failed", stage, str(exc)
             if isinstance(exc, DropRateError):
                 rec["drop_pct"] = exc.drop_pct

@@ -306,7 +306,7 @@ def _backfill(limit_pct: float = 10.0) -> str:
     gated = (f"SELECT *, pct IS NULL OR pct > {limit_pct} AS failed FROM ({' UNION ALL '.join(rows)})")
     ranked = ("SELECT *, COALESCE(SUM(CASE WHEN failed THEN 1 ELSE 0 END) OVER (ORDER BY seq ROWS BETWEEN "
               f"UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS failed_before FROM ({gated})")
-    return ("SELECT year_month, raw_rows, CASE WHEN failed THEN NULL ELSE kept_rows END AS silver_rows, "
+    return ("SELECT year_month, raw_rows, CASE WHEN failed THEN 0 ELSE kept_rows END AS silver_rows, "
             "CAST(pct AS DOUBLE) AS drop_pct, CASE WHEN failed THEN 'failed' ELSE 'ok' END AS status, "
             "CASE WHEN failed THEN 'clean' END AS failed_stage "
             f"FROM ({ranked}) WHERE failed_before = 0")

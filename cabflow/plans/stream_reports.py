@@ -21,8 +21,6 @@ from cabflow.sources.topics import read_topic_stream, topic_text_stream
 from cabflow.streaming import ingest, materialize, net_flow
 from cabflow.streaming.runner import AVAILABLE_NOW, finish, with_trigger
 
-# Longest a bounded report waits for its stream, in seconds.
-STREAM_TIMEOUT_S = 1800
 
 
 def _lake(spark: SparkSession) -> Lakehouse:
@@ -43,7 +41,7 @@ def run_trip_ingest(spark: SparkSession, messages: DataFrame, lake: Lakehouse) -
     """Run the two ingest queries on everything available, then stop."""
     queries = ingest.start_trip_ingest(
         messages, lake.stream("bronze"), lake.stream("dead_letters"), lake.checkpoint("trip_ingest"), AVAILABLE_NOW)
-    finish(queries, STREAM_TIMEOUT_S)
+    finish(queries)
 
 
 def read_stream_bronze(spark: SparkSession, lake: Lakehouse) -> DataFrame:
@@ -85,7 +83,7 @@ def stream_bronze_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         q = ingest.start_bronze_sink(trip_topic(spark, data_dir), lake.stream("bronze"),
                                      lake.checkpoint("bronze"), AVAILABLE_NOW)
-        finish([q], STREAM_TIMEOUT_S)
+        finish([q])
     bronze = read_stream_bronze(spark, lake)
     try:
         refuse_streaming_folder(bronze, lake.stream("bronze"))
@@ -101,7 +99,7 @@ def stream_message_source(spark: SparkSession, data_dir: str) -> DataFrame:
         topic_text_stream(trip_topic(spark, data_dir)).writeStream.format("parquet")
         .option("path", lake.stream("messages")).option("checkpointLocation", lake.checkpoint("messages"))
     )
-    finish([with_trigger(writer, AVAILABLE_NOW).start()], STREAM_TIMEOUT_S)
+    finish([with_trigger(writer, AVAILABLE_NOW).start()])
     return spark.read.parquet(lake.stream("messages"))
 
 
@@ -110,7 +108,7 @@ def stream_message_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_net_flow(spark: SparkSession, messages: DataFrame, lake: Lakehouse, **window) -> None:
     q = net_flow.start_net_flow(messages, lake.checkpoint("net_flow"), lake.stream("net_flow_changelog"),
                                 AVAILABLE_NOW, **window)
-    finish([q], STREAM_TIMEOUT_S)
+    finish([q])
 
 
 def stream_update_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +131,7 @@ def _materialized(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = _lake(spark)
     q = materialize.start_flow_materialize(flow_topic(spark, data_dir), lake.stream("zone_net_flow"),
                                            lake.checkpoint("zone_net_flow"), AVAILABLE_NOW)
-    finish([q], STREAM_TIMEOUT_S)
+    finish([q])
     return lake
 
 
@@ -158,5 +156,5 @@ def stream_flow_source(spark: SparkSession, data_dir: str) -> DataFrame:
         decode_flow_updates(flow_topic(spark, data_dir)).writeStream.format("parquet")
         .option("path", lake.stream("flow_source")).option("checkpointLocation", lake.checkpoint("flow_source"))
     )
-    finish([with_trigger(writer, AVAILABLE_NOW).start()], STREAM_TIMEOUT_S)
+    finish([with_trigger(writer, AVAILABLE_NOW).start()])
     return spark.read.parquet(lake.stream("flow_source"))

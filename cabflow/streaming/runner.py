@@ -20,13 +20,12 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     return writer.trigger(**(trigger or DEFAULT_TRIGGER))
 
 
-def finish(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait for bounded queries (availableNow) to end and re-raise any query's failure."""
-    for q in queries:
-        q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
-        if q.isActive:
+def finish(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended. When one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [q for q in running if not q.awaitTermination(1)]
+    finally:
+        for q in running:
             q.stop()
-            raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")
-        exc = q.exception()
-        if exc is not None:
-            raise exc

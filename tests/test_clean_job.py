@@ -69,3 +69,15 @@ def test_backfill_stops_at_a_month_without_rows(spark, workdir, small_dir):
         ("2026-02", 0, None, "failed", "ingest"),
     ]
     assert recs[0]["drop_pct"] == 0.0 and recs[1]["drop_pct"] is None
+
+
+def test_a_new_delivery_replaces_the_whole_month(spark, workdir):
+    first = trip(PULocationID=1)
+    second = trip(PULocationID=2, tpep_pickup_datetime=dt.datetime(2026, 1, 20, 9, 0, 0),
+                  tpep_dropoff_datetime=dt.datetime(2026, 1, 20, 9, 30, 0))
+    lake = _bronze(spark, workdir, [first, second])
+    batch_jobs.clean_month(spark, lake, "2026-01")
+    assert read_layer(spark, lake.silver).count() == 2
+    replace_month_folder(trip_frame(spark, [second]), lake.bronze, "2026-01")
+    batch_jobs.clean_month(spark, lake, "2026-01")
+    assert [r.PULocationID for r in read_layer(spark, lake.silver).collect()] == [2]

@@ -123,3 +123,24 @@ def test_encode_then_decode_round_trips_trips(spark):
         return tuple("NaN" if isinstance(v, float) and v != v else v for v in r)
 
     assert Counter(norm(r) for r in back.collect()) == Counter(norm(r) for r in trips.collect())
+
+
+# deliberately odd payloads, made up for this test: (text, is corrupt)
+ODD_PAYLOADS = [
+    ('{"VendorID":1,"extra_info":{"fare_amount":"7"},"fare_amount":7.5}', False),
+    ('{"VendorID":1} trailing', True),
+    ('{"VendorID":1}{"VendorID":2}', True),
+    ("{'VendorID':1}", True),
+    ('{"VendorID":1,"store_and_fwd_flag":NaN}', True),
+    ('{"fare_amount":NaN}', False),
+    ("{}", False),
+    ("  ", False),
+    ("[1]", True),
+]
+
+
+def test_decoding_looks_at_top_level_fields_of_one_object(spark):
+    rows = [(i, bytearray(text.encode())) for i, (text, _) in enumerate(ODD_PAYLOADS)]
+    df = spark.createDataFrame(rows, "msg_offset long, value binary")
+    got = {r.msg_offset: r.is_corrupt for r in messages.decode_trip_json(df, keep=["msg_offset"]).collect()}
+    assert got == {i: corrupt for i, (_, corrupt) in enumerate(ODD_PAYLOADS)}
