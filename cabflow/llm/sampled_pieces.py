@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import math
 import os
-from array import array
-from collections.abc import Iterator
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,24 +24,26 @@ from xxhash import xxh3_64_intdigest
 from cabflow.llm.shingles import STEP, mixed
 from cabflow.llm.token_counts import BLANK, split_chunks
 
-LONGEST = 16  # characters of a piece
-MOST_WORDS = 250_000
-DOCS_AT_ONCE = 256
+TEXT_AT_ONCE = 1_000_000  # characters of texts that share a table of lattices
 UNKNOWN = 1e-9  # weight of a character without a piece
+NEXT_EDGE = np.uint64(0xD1342543DE82EF95)
 SCHEMA = "{key} long, draw int, n_pieces int, log_probability double, inclusion double, pieces array<int>, decodes boolean"
 
 
 @dataclass(frozen=True)
 class PieceVocabulary:
-    """Pieces by number. Characters outside it are written as one byte piece per UTF-8 byte.
+    """Pieces by number, found character by character in a prefix tree.
 
-    Merge vocabularies are sorted by how early a piece was formed, not by probability; Zipf's law
-    turns that order into weights.
+    `step` holds the tree's edges in order, each as parent node times 2^21 plus character; edge i leads
+    to node i + 1, where piece `piece[i]` ends (-1: none). Characters outside the vocabulary are written
+    as one byte piece per UTF-8 byte. Merge vocabularies are sorted by how early a piece was formed, not
+    by probability; Zipf's law turns that order into weights.
     """
 
-    numbers: dict[str, int]
+    step: np.ndarray
+    piece: np.ndarray
     texts: list[bytes]
-    weights: list[float]
+    log_weight: np.ndarray
     first_byte: int
 
     @staticmethod
@@ -51,61 +53,120 @@ class PieceVocabulary:
         model = SentencePieceProcessor(model_file=model_file)
         names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         first = next(i for i in range(len(names)) if model.is_byte(i))
-        plain = {n: i for i, n in enumerate(names) if i >= first + 256}
         texts = [bytes([i - first]) if model.is_byte(i) else n.replace(BLANK, " ").encode() for i, n in enumerate(names)]
-        weights = [1.0 / max(i - first - 254, 1) for i in range(len(names))]
-        return PieceVocabulary(plain, texts, weights, first)
+        plain = {n: i for i, n in enumerate(names) if i >= first + 256}
+        nodes, steps, pieces = {"": 0}, [], []
+        level = {""}
+        prefixes = {n[:size] for n in plain for size in range(1, len(n) + 1)}
+        while level:  # numbering the tree level by level keeps its edges in order
+            found = sorted((nodes[p[:-1]], ord(p[-1]), p) for p in prefixes if len(p) == len(next(iter(level))) + 1)
+            for parent, char, prefix in found:
+                nodes[prefix] = len(nodes)
+                steps.append(parent << 21 | char)
+                pieces.append(plain.get(prefix, -1))
+            level = {p for _, _, p in found}
+        weights = -np.log(np.maximum(np.arange(len(names)) - first - 254.0, 1))
+        return PieceVocabulary(np.array(steps), np.array(pieces), texts, weights, first)
 
     def decode(self, pieces: np.ndarray) -> bytes:
         return b"".join(map(self.texts.__getitem__, pieces.tolist()))[1:]  # less the blank put in front
 
 
-class WordLattices(dict):
-    """The lattices of many words as one table of edges, found by the number of a word's last node.
+class WordLattices:
+    """The lattices of many words as one table of edges, sorted by the node they lead into.
 
-    An edge leads into a node and has the chance that a random path into that node takes it. `mark`
-    is node number plus running chance, so one binary search draws an edge for any node.
+    A node is a place after a character. Nodes are numbered by place, then by word, longest words first,
+    so each place is one slice and the sums over paths advance in all words together. `chance` is how
+    often a random path into a node takes the edge, `running` its sum up to there.
     """
 
-    def __init__(self, vocabulary: PieceVocabulary):
-        self.vocabulary = vocabulary
-        self.reset()
-
-    def reset(self) -> None:
-        self.clear()
-        self.nodes = 0
-        self.mark, self.chance = array("d"), array("d")
-        self.node, self.source, self.piece = array("q"), array("q"), array("i")  # source: -1 at a word's start
-
-    def __missing__(self, chunk: str) -> int:
-        number, weights, base, word = self.vocabulary.numbers.get, self.vocabulary.weights, self.nodes, BLANK + chunk
-        reach = [1.0]  # summed weights of all paths to a node; only their ratios count
-        for end in range(1, len(word) + 1):
-            sources, pieces, running, total = [], [], [], 0.0
-            for start in range(end - LONGEST if end > LONGEST else 0, end):
-                n = number(word[start:end])
-                if n is not None:
-                    total += reach[start] * weights[n]
-                    sources.append(base + start if start else -1)
-                    pieces.append(n)
-                    running.append(total)
-            if not sources or sources[-1] != (base + end - 1 if end > 1 else -1):  # a character without a piece of its own
-                total += reach[end - 1] * UNKNOWN
-                sources.append(base + end - 1 if end > 1 else -1)
-                pieces.append(-1 - ord(word[end - 1]))
-                running.append(total)
-            reach.append(total)
-            if total < 1e-200:
-                reach = [r * 1e200 for r in reach]
-            node = base + end
-            self.chance.extend([(b - a) / total for a, b in zip([0.0, *running], running)])
-            self.mark.extend([node + r / total for r in running])
-            self.node.extend([node] * len(sources))
-            self.source.extend(sources)
-            self.piece.extend(pieces)
-        self.nodes += len(word) + 1
-        self[chunk] = last = base + len(word)
-        return last
+    def __init__(self, vocabulary: PieceVocabulary, words: Iterable[str]):
+        ordered = sorted(words, key=len, reverse=True)
+        sizes = np.array([len(w) + 1 for w in ordered], np.int64)
+        chars = np.frombuffer("".join([BLANK + w for w in ordered]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        depth = int(sizes[0]) if len(sizes) else 0
+        longer = len(sizes) - np.searchsorted(sizes[::-1], np.arange(depth), side="right")  # words that reach a place
+        begin = np.concatenate([[0], np.cumsum(longer)])
+        place = np.arange(len(chars)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        code = np.empty_like(chars)
+        code[begin[place] + word] = chars
+        self.last = dict(zip(ordered, (begin[sizes - 1] + np.arange(len(sizes))).tolist()))
+
+        place = np.repeat(np.arange(depth), longer)
+        node = np.arange(len(code))
+        word = node - begin[place]
+        before = np.where(place > 0, begin[place - 1] + word, -1)
+        state, ends, sources, pieces, lengths = np.zeros(len(code), np.int64), [], [], [], []
+        while len(node):
+            key = state << 21 | code[node]
+            at = np.minimum(np.searchsorted(vocabulary.step, key), len(vocabulary.step) - 1)
+            known = vocabulary.step[at] == key
+            piece = np.where(known, vocabulary.piece[at], -1)
+            if not lengths:  # a character without a piece of its own
+                piece = np.where(piece < 0, -1 - code, piece)
+            taken = (piece >= 0) | (not lengths)
+            ends.append(node[taken])
+            sources.append(before[taken])
+            pieces.append(piece[taken])
+            lengths.append(len(lengths) + 1)
+            place, word, before, state = place[known] + 1, word[known], before[known], at[known] + 1
+            inside = place < sizes[word]
+            place, word, before, state = place[inside], word[inside], before[inside], state[inside]
+            node = begin[place] + word
+        # the longest piece, most often the likeliest, comes first in its node
+        end = np.concatenate(ends[::-1]) if ends else np.zeros(0, np.int64)
+        order = np.argsort(end, kind="stable")
+        self.node = end[order]
+        self.source = np.concatenate(sources[::-1])[order] if ends else end
+        self.piece = np.concatenate(pieces[::-1])[order] if ends else end
+        self.first = np.searchsorted(self.node, np.arange(len(code) + 1))
+        self._weigh(np.where(self.piece >= 0, vocabulary.log_weight[self.piece], math.log(UNKNOWN)), begin)
+
+    def _weigh(self, log_weight: np.ndarray, begin: np.ndarray) -> None:
+        reach = np.zeros(len(self.first))  # log of the summed weights of all paths to a node; the last one is the start
+        self.chance = np.empty(len(self.node))
+        for low, high in zip(begin[:-1].tolist(), begin[1:].tolist()):
+            a, b = self.first[low], self.first[high]
+            starts, counts = self.first[low:high] - a, np.diff(self.first[low : high + 1])
+            value = reach[self.source[a:b]] + log_weight[a:b]
+            top = np.maximum.reduceat(value, starts)
+            share = np.exp(value - np.repeat(top, counts))
+            total = np.add.reduceat(share, starts)
+            reach[low:high] = top + np.log(total)
+            self.chance[a:b] = share / np.repeat(total, counts)
+        self.running, edges, stop = self.chance.copy(), self.first[:-1] + 1, self.first[1:]
+        while len(edges):
+            inside = edges < stop
+            edges, stop = edges[inside], stop[inside]
+            self.running[edges] += self.running[edges - 1]
+            edges = edges + 1
+        self.running[self.first[1:] - 1] = 1.0
+
+    def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A random path from each node back to its word's start: all edges, node by node, and their number for each."""
+        taken, of, which = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.flatnonzero(nodes >= 0)
+        counts, nodes, seeds = np.zeros(len(nodes), np.int64), nodes[which], seeds[which]
+        while len(which):
+            chance, edges = _uniform(seeds), self.first[nodes]
+            later = np.flatnonzero(chance >= self.running[edges])
+            while len(later):
+                edges[later] += 1
+                later = later[chance[later] >= self.running[edges[later]]]
+            taken.append(edges)
+            of.append(which)
+            counts[which] += 1
+            nodes = self.source[edges]
+            inside = nodes >= 0
+            which, nodes, seeds = which[inside], nodes[inside], seeds[inside] + NEXT_EDGE
+        begin, out = np.cumsum(counts) - counts, np.empty(int(counts.sum()), np.int64)
+        for step, (edges, which) in enumerate(zip(taken[1:], of[1:])):
+            out[begin[which] + step] = edges
+        return out, counts
+
+
+def _uniform(seeds: np.ndarray) -> np.ndarray:
+    return ((mixed(seeds) >> np.uint64(12)) + 0.5) * 2.0**-52
 
 
 @dataclass
@@ -124,47 +185,39 @@ class Path:
     open: np.ndarray
 
 
+Walks = Generator[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray], tuple[list[Path], float]]
+
+
 class Sampler:
     """Draws segmentations of one text. All randomness comes from the seed."""
 
     def __init__(self, lattices: WordLattices, ends: np.ndarray, seed: int):
-        self.mark, self.chance = np.frombuffer(lattices.mark), np.frombuffer(lattices.chance)
-        self.node, self.source = np.frombuffer(lattices.node, np.int64), np.frombuffer(lattices.source, np.int64)
-        self.ends, self.seed, self.used = ends, np.uint64(seed), 0
+        self.lattices, self.ends, self.seed, self.used = lattices, ends, np.uint64(seed), 0
 
-    def _uniform(self, n: int) -> np.ndarray:
+    def _seeds(self, n: int) -> np.ndarray:
         at = np.arange(self.used + 1, self.used + n + 1, dtype=np.uint64)
         self.used += n
-        return ((mixed(self.seed + at * STEP) >> np.uint64(12)) + 0.5) * 2.0**-52
-
-    def _walk(self, words: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A random path from each node to its word's start: edges and their words, in word order."""
-        taken, of = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        while len(nodes):
-            edges = np.searchsorted(self.mark, nodes + self._uniform(len(nodes)), side="right")
-            taken.append(edges)
-            of.append(words)
-            nodes = self.source[edges]
-            words, nodes = words[nodes >= 0], nodes[nodes >= 0]
-        edges, of = np.concatenate(taken), np.concatenate(of)
-        order = np.argsort(of, kind="stable")
-        return edges[order], of[order]
+        return self.seed + at * STEP
 
     def _path(self, edges: np.ndarray, words: np.ndarray, first: int, closed: list[int], value: float) -> Path:
-        chances = self.chance[edges]
+        chances = self.lattices.chance[edges]
         sums = np.concatenate([[0.0], np.cumsum(np.log(np.maximum(chances, 1e-300)))])
         left = 1 - chances[first:]
         if closed and len(left):
-            left[0] = 1 - self.chance[closed].sum()
+            left[0] = 1 - self.lattices.chance[closed].sum()
         mass = np.where(left > 1e-12, sums[first:-1] + np.log(np.maximum(left, 1e-12)), -np.inf)
         with np.errstate(over="ignore"):  # the highest of Gumbel values with this mass, given that it is below `value`
-            highest = mass - np.log(np.exp(mass - value) - np.log(self._uniform(len(mass))))
+            highest = mass - np.log(np.exp(mass - value) - np.log(_uniform(self._seeds(len(mass)))))
         return Path(edges, words, float(sums[-1]), first, closed, np.where(np.isneginf(mass), -np.inf, highest))
 
-    def draw(self, k: int) -> tuple[list[Path], float]:
-        """Up to k distinct segmentations, and the noisy value of the next one (minus infinity if none is left)."""
-        value = float(-np.log(-np.log(self._uniform(1)[0])))
-        paths = [self._path(*self._walk(np.arange(len(self.ends)), self.ends), 0, [], value)]
+    def draw(self, k: int) -> Walks:
+        """Up to k distinct segmentations, and the noisy value of the next one (minus infinity if none is left).
+
+        Asks for random walks by yielding nodes and seeds, so that many texts can walk at once.
+        """
+        value = float(-np.log(-np.log(_uniform(self._seeds(1))[0])))
+        edges, counts = yield self.ends, self._seeds(len(self.ends))
+        paths = [self._path(edges, np.repeat(np.arange(len(counts)), counts), 0, [], value)]
         while True:
             tops = [float(p.open.max()) if len(p.open) else -np.inf for p in paths]
             value, path = max(tops), paths[int(np.argmax(tops))]
@@ -175,18 +228,38 @@ class Sampler:
             at = path.first + place
             closed = path.closed if place == 0 and path.closed else [int(path.edges[at])]
             # another edge into the same node, then a fresh path for the rest of the text
-            node, word = self.node[path.edges[at]], int(path.words[at])
-            rivals = np.arange(np.searchsorted(self.node, node), np.searchsorted(self.node, node, side="right"))
+            node, word = self.lattices.node[path.edges[at]], int(path.words[at])
+            rivals = np.arange(self.lattices.first[node], self.lattices.first[node + 1])
             rivals = rivals[~np.isin(rivals, closed)]
-            chances = np.cumsum(self.chance[rivals])
-            edge = int(rivals[min(np.searchsorted(chances, self._uniform(1)[0] * chances[-1], side="right"), len(rivals) - 1)])
-            words, nodes = np.arange(word, len(self.ends)), self.ends[word:].copy()
-            nodes[0] = self.source[edge]
-            edges, of = self._walk(words[nodes >= 0], nodes[nodes >= 0])
-            paths.append(self._path(np.concatenate([path.edges[:at], [edge], edges]), np.concatenate([path.words[:at], [word], of]),
+            chances = np.cumsum(self.lattices.chance[rivals])
+            pick = np.searchsorted(chances, _uniform(self._seeds(1))[0] * chances[-1], side="right")
+            edge = int(rivals[min(pick, len(rivals) - 1)])
+            nodes = self.ends[word:].copy()
+            nodes[0] = self.lattices.source[edge]
+            edges, counts = yield nodes, self._seeds(len(nodes))
+            paths.append(self._path(np.concatenate([path.edges[:at], [edge], edges]),
+                                    np.concatenate([path.words[:at], [word], np.repeat(np.arange(word, len(self.ends)), counts)]),
                                     at, [*closed, edge], value))
 
 
+def _draw_together(lattices: WordLattices, draws: list[Walks]) -> list[tuple[list[Path], float]]:
+    """Run the draws of many texts side by side, with one walk for all of them at a time."""
+    results: list = [None] * len(draws)
+    wanted = {i: next(d) for i, d in enumerate(draws)}
+    while wanted:
+        edges, counts = lattices.walk(*map(np.concatenate, zip(*wanted.values())))
+        cuts = np.cumsum([len(nodes) for nodes, _ in wanted.values()])[:-1]
+        own_counts = np.split(counts, cuts)
+        own_edges = np.split(edges, np.cumsum([c.sum() for c in own_counts])[:-1])
+        asking, wanted = wanted, {}
+        for i, *answer in zip(asking, own_edges, own_counts):
+            try:
+                wanted[i] = draws[i].send(tuple(answer))
+            except StopIteration as end:
+                results[i] = end.value
+    return results
+
+
 def _in_reading_order(path: Path, piece: np.ndarray, first_byte: int) -> np.ndarray:
     pieces = piece[path.edges[::-1]][np.argsort(path.words[::-1], kind="stable")]
     pieces = np.where((pieces < 0) & (pieces >= -128), first_byte - 1 - pieces, pieces)
@@ -195,23 +268,29 @@ def _in_reading_order(path: Path, piece: np.ndarray, first_byte: int) -> np.ndar
     return pieces.astype(np.int32)
 
 
-def _encoded(texts: list[str | None], seeds: list[int], lattices: WordLattices, k: int) -> list[list[tuple]]:
+def _encoded(texts: list[str | None], seeds: list[int], vocabulary: PieceVocabulary, k: int) -> list[list[tuple]]:
     """For each text its draws as (log-probability, inclusion, pieces, whether they decode to the text)."""
-    if len(lattices) > MOST_WORDS:
-        lattices.reset()
-    ends = [np.fromiter(map(lattices.__getitem__, split_chunks(t)), np.int64) for t in texts]
-    piece, vocabulary, out = np.frombuffer(lattices.piece, np.int32), lattices.vocabulary, []
-    for text, own, seed in zip(texts, ends, seeds):
-        paths, after = Sampler(lattices, own, seed).draw(k)
+    chunks = [split_chunks(t) for t in texts]
+    lattices = WordLattices(vocabulary, dict.fromkeys(chain.from_iterable(chunks)))
+    ends = [np.fromiter(map(lattices.last.__getitem__, c), np.int64, len(c)) for c in chunks]
+    drawn, out = _draw_together(lattices, [Sampler(lattices, e, s).draw(k) for e, s in zip(ends, seeds)]), []
+    for text, (paths, after) in zip(texts, drawn):
         rows, whole = [], (text or "").encode("utf-8", "replace")
         for path in paths:
-            pieces = _in_reading_order(path, piece, vocabulary.first_byte)
+            pieces = _in_reading_order(path, lattices.piece, vocabulary.first_byte)
             inclusion = -math.expm1(-math.exp(min(path.log_probability - after, 700.0))) if after > -math.inf else 1.0
             rows.append((path.log_probability, inclusion, pieces, vocabulary.decode(pieces) == whole))
         out.append(rows)
     return out
 
 
+def _cut_by_size(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Slices (from, to) of neighbouring texts that hold about TEXT_AT_ONCE characters each."""
+    part = np.cumsum(texts.fill_null("").to_pandas().str.len().to_numpy(np.int64)) // TEXT_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return zip(cuts, cuts[1:])
+
+
 def sample_pieces(docs: DataFrame, k: int = 2, text: str = "text", key: str = "doc_id", model_file: str | None = None) -> DataFrame:
     """Up to k different segmentations of every whole text, one row each.
 
@@ -224,13 +303,12 @@ def sample_pieces(docs: DataFrame, k: int = 2, text: str = "text", key: str = "d
     vocabulary = PieceVocabulary.load(path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = WordLattices(vocabulary)
         for batch in batches:
-            for part in range(0, batch.num_rows, DOCS_AT_ONCE):
-                rows = batch.slice(part, DOCS_AT_ONCE)
+            for start, end in _cut_by_size(batch.column(1)) if batch.num_rows else []:
+                rows = batch.slice(start, end - start)
                 keys, texts = rows.column(0), rows.column(1).to_pylist()
                 seeds = [xxh3_64_intdigest(str(i)) for i in keys.to_pylist()]
-                draws = _encoded(texts, seeds, lattices, k)
+                draws = _encoded(texts, seeds, vocabulary, k)
                 flat = [d for own in draws for d in own]
                 sizes = [len(d[2]) for d in flat]
                 yield pa.RecordBatch.from_arrays([
