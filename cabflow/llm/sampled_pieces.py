@@ -229,11 +229,10 @@ class Sampler:
             closed = path.closed if place == 0 and path.closed else [int(path.edges[at])]
             # another edge into the same node, then a fresh path for the rest of the text
             node, word = self.lattices.node[path.edges[at]], int(path.words[at])
-            rivals = np.arange(self.lattices.first[node], self.lattices.first[node + 1])
-            rivals = rivals[~np.isin(rivals, closed)]
+            rivals = [e for e in range(self.lattices.first[node], self.lattices.first[node + 1]) if e not in closed]
             chances = np.cumsum(self.lattices.chance[rivals])
             pick = np.searchsorted(chances, _uniform(self._seeds(1))[0] * chances[-1], side="right")
-            edge = int(rivals[min(pick, len(rivals) - 1)])
+            edge = rivals[min(pick, len(rivals) - 1)]
             nodes = self.ends[word:].copy()
             nodes[0] = self.lattices.source[edge]
             edges, counts = yield nodes, self._seeds(len(nodes))
@@ -261,7 +260,9 @@ def _draw_together(lattices: WordLattices, draws: list[Walks]) -> list[tuple[lis
 
 
 def _in_reading_order(path: Path, piece: np.ndarray, first_byte: int) -> np.ndarray:
-    pieces = piece[path.edges[::-1]][np.argsort(path.words[::-1], kind="stable")]
+    counts = np.bincount(path.words)
+    stop = np.cumsum(counts)
+    pieces = piece[path.edges[np.repeat(2 * stop - counts - 1, counts) - np.arange(len(path.words))]]
     pieces = np.where((pieces < 0) & (pieces >= -128), first_byte - 1 - pieces, pieces)
     if (pieces < 0).any():
         pieces = np.concatenate([[p] if p >= 0 else first_byte + np.frombuffer(chr(-1 - p).encode("utf-8", "replace"), np.uint8) for p in pieces])
