@@ -7,12 +7,14 @@ half-written month behind. Only one-row gate metrics come back to the Spark driv
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabflow.model import DEFAULT_RULES, GOLD_TABLES, RAW_TRIP_SCHEMA, SOURCE_MONTH, CleaningRules, YearMonth, month_range
 from cabflow.operators.cleaning import (
@@ -23,11 +25,11 @@ from cabflow.operators.cleaning import (
 )
 from cabflow.operators.gates import DropRateError, GateError, check_drop_rate, check_non_empty, count_rows
 from cabflow.operators.profile import profile_layer
-from cabflow.operators.schema_check import require_schema
+from cabflow.operators.schema_check import SchemaMismatch, require_schema
 from cabflow.operators.summaries import summaries_from_parts, summary_parts
 from cabflow.plans.layout import Lakehouse
 from cabflow.sinks.files import replace_month_folder, write_month_partition
-from cabflow.sinks.fs import delete_own_path
+from cabflow.sinks.fs import delete_own_path, matching_paths
 from cabflow.sinks.serving import (
     ensure_serving_database,
     ensure_serving_tables,
@@ -37,6 +39,8 @@ from cabflow.sinks.serving import (
 )
 from cabflow.sources.tables import raw_file_schema, read_gold_month, read_layer, read_raw_month, read_silver_month, read_zones
 
+log = logging.getLogger(__name__)
+
 
 def _ym(month: str | YearMonth) -> YearMonth:
     return month if isinstance(month, YearMonth) else YearMonth.parse(month)
@@ -54,12 +58,35 @@ def ingest_month(spark: SparkSession, raw_path: str, lake: Lakehouse, month: str
     """
     ym = _ym(month)
     require_schema(RAW_TRIP_SCHEMA, raw_file_schema(spark, raw_path), raw_path, allow_extra=False)
-    raw = read_raw_month(spark, raw_path, ym)
+    return _load_bronze(read_raw_month(spark, raw_path, ym), lake, ym)
+
+
+def _load_bronze(raw: DataFrame, lake: Lakehouse, ym: YearMonth) -> int:
     n = check_non_empty(count_rows(raw), "raw trip file", str(ym))
     replace_month_folder(derive_pickup_date(raw), lake.bronze, ym)
     return n
 
 
+def ingest_monthly_files(spark: SparkSession, folder: str, lake: Lakehouse) -> dict[str, int | None]:
+    """Load every `yellow_tripdata_<YYYY-MM>.parquet` of a folder into bronze under the month in its name.
+
+    Such files hold the trip columns only. A file with other columns or types, or without rows, is
+    refused and leaves its month as it was. Returns the rows loaded by month, None for a refused file.
+    """
+    declared = T.StructType([f for f in RAW_TRIP_SCHEMA.fields if f.name != SOURCE_MONTH])
+    loaded: dict[str, int | None] = {}
+    for path in matching_paths(spark, f"{folder.rstrip('/')}/yellow_tripdata_????-??.parquet"):
+        ym = YearMonth.parse(path.removesuffix(".parquet")[-7:])
+        try:
+            require_schema(declared, raw_file_schema(spark, path), path, allow_extra=False)
+            raw = spark.read.schema(declared).parquet(path).withColumn(SOURCE_MONTH, F.lit(str(ym)))
+            loaded[str(ym)] = _load_bronze(raw, lake, ym)
+        except (SchemaMismatch, GateError) as refused:
+            log.warning("%s refused: %s", path, refused)
+            loaded[str(ym)] = None
+    return loaded
+
+
 def read_bronze_month(spark: SparkSession, lake: Lakehouse, month: str | YearMonth) -> DataFrame:
     """Bronze rows of one source month (only that month's folder is read)."""
     return read_layer(spark, lake.bronze).where(F.col(SOURCE_MONTH) == F.lit(str(_ym(month))))

@@ -28,6 +28,8 @@ from cabflow.operators.gates import drop_rate_report, non_empty_report
 from cabflow.operators.schema_check import schema_report
 from cabflow.plans import batch_jobs
 from cabflow.plans.layout import Lakehouse, TripTables
+from cabflow.sinks.files import replace_month_folder
+from cabflow.sinks.serving import SERVING_COLUMNS
 from cabflow.sources.tables import (
     raw_file_schema,
     read_gold_month,
@@ -98,8 +100,12 @@ def cleaning_audit(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONT
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Rejected trips with the first rule each fails, written to the quarantine layer and read back."""
     raw = read_raw_month(spark, _tables(data_dir).trip_records, month)
-    return cleaning.quarantine_trips(cleaning.derive_pickup_date(raw), month).select(*LAYER_COLUMNS, "reason")
+    rows = cleaning.quarantine_trips(cleaning.derive_pickup_date(raw), month).select(*LAYER_COLUMNS, "reason")
+    lake = _lake(spark)
+    replace_month_folder(rows, lake.quarantine, month)
+    return read_layer(spark, lake.quarantine, rows.schema).select(*rows.columns)
 
 
 def spillover_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,15 +265,18 @@ def decode_trip_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode_trip_json(_messages(spark, data_dir))
 
 
-def split_valid_corrupt(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, _ = messages.split_valid_corrupt(decode_trip_json(spark, data_dir))
+def split_valid_corrupt(spark: SparkSession, data_dir: str, rejected: str | None = None) -> DataFrame:
+    """Wire rows of the valid messages; the texts of the others are written to `rejected`."""
+    valid, corrupt = messages.split_valid_corrupt(decode_trip_json(spark, data_dir))
+    corrupt.write.parquet(rejected or fresh_workspace(spark, "corrupt-messages"))
     return valid
 
 
-def restore_wire_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, _ = messages.split_valid_corrupt(decode_trip_json(spark, data_dir))
-    typed, _ = messages.restore_wire_types(valid)
-    return typed
+def restore_wire_types(spark: SparkSession, data_dir: str, rejected: str | None = None) -> DataFrame:
+    """Stored-type trips of the convertible messages; the texts of the others are written to `rejected`."""
+    routed = messages.route_trip_messages(_messages(spark, data_dir))
+    messages.dead_letters(routed).write.parquet(rejected or fresh_workspace(spark, "dead-letters"))
+    return messages.bronze_rows(routed)
 
 
 # --- jobs run into a fresh lakehouse ---------------------------------------------------------
@@ -315,6 +324,16 @@ def job_publish_month(spark: SparkSession, data_dir: str, month: str = DEFAULT_M
     return batch_jobs.serving_month_report(spark, lake, month)
 
 
+def serving_table_types(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Name and type of every column of the four serving tables, after a month was published."""
+    lake = _ingest_and_clean(spark, data_dir, [month])
+    batch_jobs.aggregate_month(spark, lake, zone_table(spark, data_dir), month)
+    batch_jobs.publish_month(spark, lake, month)
+    types = [(name, f.name, f.dataType.simpleString()) for name in SERVING_COLUMNS
+             for f in spark.table(f"{lake.serving_database}.{name}").schema.fields]
+    return spark.createDataFrame(types, "table_name string, column_name string, column_type string")
+
+
 BACKFILL_SCHEMA = T.StructType([
     T.StructField("year_month", T.StringType()),
     T.StructField("raw_rows", T.LongType()),

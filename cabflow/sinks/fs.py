@@ -21,3 +21,9 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern, in name order."""
+    fs, p = _fs_path(spark, pattern)
+    return sorted(f.getPath().toString() for f in fs.globStatus(p) or [])

@@ -68,13 +68,16 @@ def test_flow_updates_decode_back_to_net_flow(spark, folder):
     assert Counter((d.get("zone_id"), d["taxi_net_flow"]) for d in decoded) == expected
 
 
-def test_decode_split_and_restore_partition_the_messages(spark, folder):
+def test_decode_split_and_restore_partition_the_messages(spark, folder, tmp_path):
     decoded = reports.decode_trip_json(spark, folder)
     total = read_topic(spark, os.path.join(folder, "trip_messages.parquet")).count()
     assert decoded.count() == total
-    valid = reports.split_valid_corrupt(spark, folder).count()
+    corrupt, dead = str(tmp_path / "corrupt"), str(tmp_path / "dead")
+    valid = reports.split_valid_corrupt(spark, folder, corrupt).count()
     assert valid == decoded.where(~F.col("is_corrupt")).count()
-    assert reports.restore_wire_types(spark, folder).count() <= valid
+    assert valid + spark.read.parquet(corrupt).count() == total
+    restored = reports.restore_wire_types(spark, folder, dead).count()
+    assert restored <= valid and restored + spark.read.parquet(dead).count() == total
 
 
 @pytest.mark.slow
