@@ -2,7 +2,7 @@
 
 Every stretch of `length` bytes is labelled with the smallest hash among the short runs of bytes in
 it, so equal stretches carry equal labels wherever they are. Only labels seen twice matter; their
-text is gathered by label and put into suffix order in two stages: suffixes smaller than the one
+different texts are gathered by label and put into suffix order in two stages: suffixes smaller than the one
 after them are sorted directly, the others follow from them in one scan over the buckets of first
 bytes. Equal stretches are then neighbours, which comparing adjacent suffixes shows.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cabflow.llm.shingles import mixed
 from cabflow.llm.staging import staged
@@ -23,23 +23,24 @@ from cabflow.llm.staging import staged
 RUN = 48  # bytes hashed for a label
 FACTOR = 0x9E3779B97F4A7C15
 TEXT_AT_ONCE = 4_000_000
-MOST_TOGETHER = 50_000  # pieces of one label that one task puts in order
+STRETCHES_AT_ONCE = 100_000
+MOST_TOGETHER = 50_000  # different pieces of one label that one task puts in order
 
 
 def _run_hashes(text: np.ndarray) -> np.ndarray:
     """A hash of the RUN bytes from each position on."""
-    one = mixed(np.arange(1, 257, dtype=np.uint64))[text]
-    by_size, size = {1: one}, 1
+    total = mixed(np.arange(1, 257, dtype=np.uint64))[text]
+    by_size, size = {}, 1
     while size * 2 <= RUN:
-        h = by_size[size]
-        by_size[size * 2] = h[:-size] * np.uint64(pow(FACTOR, size, 1 << 64)) + h[size:]
+        if RUN & size:
+            by_size[size] = total
+        total = total[:-size] * np.uint64(pow(FACTOR, size, 1 << 64)) + total[size:]
         size *= 2
-    done, total = size, by_size[size]
+    done = size
     for part in sorted(by_size, reverse=True):
-        if done + part <= RUN:
-            n = len(text) - done - part + 1
-            total = total[:n] * np.uint64(pow(FACTOR, part, 1 << 64)) + by_size[part][done : done + n]
-            done += part
+        n = len(text) - done - part + 1
+        total = total[:n] * np.uint64(pow(FACTOR, part, 1 << 64)) + by_size.pop(part)[done : done + n]
+        done += part
     return mixed(total)
 
 
@@ -65,10 +66,12 @@ def labelled_runs(texts: list[bytes], length: int) -> list[tuple[int, int, int,
     labels = _sliding_minimum(hashes, width)
     highest = ~_sliding_minimum(~np.pad(labels, width - 1), width)  # of the labels of all stretches around a hash
     labelling = np.flatnonzero(hashes == highest)
+    del highest
     close = (np.diff(labelling) <= width) & (np.diff(hashes[labelling]) == 0)
     doubled = np.unique(hashes[labelling[:-1][close]])
+    del hashes
     ends = np.cumsum([len(t) for t in texts])
-    owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))[: len(labels)]
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends, prepend=0))[: len(labels)]
     inside = np.arange(len(labels)) + length <= ends[owner]
     change = np.ones(len(labels), bool)
     change[1:] = (labels[1:] != labels[:-1]) | (owner[1:] != owner[:-1]) | ~inside[:-1]
@@ -164,17 +167,12 @@ def _intervals(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
 
 
 def _in_order(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeated stretches (id, start, end) among pieces (label, id, first, piece), which come sorted by label."""
+    """Repeated stretches (id, start, end) of single pieces, among different pieces (label, id, first, single, piece)."""
     def search(held: list[pd.DataFrame]) -> pd.DataFrame:
         rows = pd.concat(held)
-        different, which = np.unique(np.array([xxh3_64_intdigest(p) for p in rows["piece"]], np.uint64), return_inverse=True)
-        copies = np.bincount(which)
-        sample = np.zeros(len(different), np.int64)
-        sample[which] = np.arange(len(rows))
-        starts = repeated_starts([rows["piece"].iloc[i] for i in sample], length)
-        starts = [np.arange(len(rows["piece"].iloc[i]) - length + 1) if n > 1 else s for i, n, s in zip(sample, copies, starts)]
-        spans = [_intervals(s, length) for s in starts]
-        out = [(key, first + a, first + b) for key, first, w in zip(rows["id"], rows["first"], which) for a, b in spans[w]]
+        starts = repeated_starts(list(rows["piece"]), length)
+        out = [(key, first + a, first + b) for key, first, single, own in zip(rows["id"], rows["first"], rows["single"], starts) if single
+               for a, b in _intervals(own, length)]
         return pd.DataFrame(out, columns=["id", "start", "end"])
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,38 +192,68 @@ def _in_order(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.repartition("label").sortWithinPartitions("label").mapInPandas(gather, "id long, start int, end int")
 
 
+def _by_hash(rows: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """What _in_order finds, for labels with too many different pieces: stretches are counted by a 128-bit hash."""
+    columns = ["id", "start", "single", "stretch"]
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for key, text, own in zip(batch["id"], batch["text"], batch["runs"]):
+                out += [(key, i, run["single"], xxh3_128_digest(text[i : i + length])) for run in own for i in range(run["first"], run["last"] + 1)]
+                if len(out) > STRETCHES_AT_ONCE:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            yield pd.DataFrame(out, columns=columns)
+
+    stretches = staged(rows.join(places, "id").mapInPandas(cut, "id long, start int, single boolean, stretch binary"), "stretches")
+    again = stretches.groupBy("stretch").count().where("count > 1").select("stretch")
+    return stretches.where("single").join(again, "stretch").select("id", "start", (F.col("start") + length).alias("end"))
+
+
 def repeated_stretches(rows: DataFrame, length: int = 200, most_together: int = MOST_TOGETHER) -> DataFrame:
     """(id, start, end) in bytes, for rows of (id, text as bytes); stretches of one id may overlap.
 
-    Labels with more than `most_together` runs would not fit one task. Their stretches are told apart
-    by a second hash first, so that only equal ones are still brought together.
+    Runs with equal text are counted, not gathered: they are repeated as a whole, and one of them stands
+    for all when different texts of a label are compared. Labels with more than `most_together`
+    different texts would not fit one task, so their stretches are counted by hash.
     """
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             part = np.cumsum([len(t) for t in batch["text"]]) // TEXT_AT_ONCE
             for own in (batch[part == p] for p in np.unique(part)):
-                found = pd.DataFrame(labelled_runs(list(own["text"]), length), columns=["id", "label", "first", "last", "twice"])
-                yield found.assign(id=own["id"].to_numpy()[found["id"].to_numpy(np.int64)])
-
-    runs = staged(rows.where(F.octet_length("text") >= length).mapInPandas(label, "id long, label long, first int, last int, twice boolean"), "labelled-runs")
-    seen = runs.groupBy("label").agg(F.count("*").alias("count"), F.max("twice").alias("twice"))
-    again = seen.where("count > 1 OR twice").select("label", (F.col("count") > most_together).alias("crowded"))
-    places = runs.join(again, "label").groupBy("id").agg(F.collect_list(F.struct("label", "first", "last", "crowded")).alias("runs"))
+                texts = list(own["text"])
+                runs = labelled_runs(texts, length)
+                found = pd.DataFrame(runs, columns=["id", "label", "first", "last", "twice"])
+                content = [xxh3_64_intdigest(texts[i][first : last + length]) for i, _, first, last, _ in runs]
+                yield found.assign(id=own["id"].to_numpy()[found["id"].to_numpy(np.int64)], content=np.array(content, np.uint64).view(np.int64))
+
+    runs = staged(rows.where(F.octet_length("text") >= length).mapInPandas(
+        label, "id long, label long, first int, last int, twice boolean, content long"), "labelled-runs")
+    seen = runs.groupBy("label").agg(F.count("*").alias("count"), F.max("twice").alias("twice")).where("count > 1 OR twice")
+    shared = staged(runs.drop("twice").join(seen.select("label", "twice"), "label"), "shared-runs")
+    texts = staged(shared.groupBy("label", "content").agg(
+        F.count("*").alias("copies"), F.max("twice").alias("twice"), F.min(F.struct("id", "first", "last")).alias("run")), "shared-texts")
+    copied = shared.join(texts.where("copies > 1").select("label", "content"), ["label", "content"]).select(
+        "id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+
+    # texts that occur once may still share stretches with others of their label, or within themselves
+    mixed_labels = texts.groupBy("label").agg(F.count("*").alias("texts"), F.min("copies").alias("fewest"), F.max("twice").alias("twice")).where(
+        "fewest = 1 AND (texts > 1 OR twice)").select("label", (F.col("texts") > most_together).alias("crowded"))
+    compared = staged(texts.drop("twice").join(mixed_labels, "label").select("label", "run.*", (F.col("copies") == 1).alias("single"), "crowded"), "compared-texts")
+
+    def places(which: str) -> DataFrame:
+        return compared.where(which).groupBy("id").agg(F.collect_list(F.struct("label", "first", "last", "single")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for key, text, own in zip(batch["id"], batch["text"], batch["runs"]):
-                for run in own:
-                    if run["crowded"]:
-                        stretches = [(i, text[i : i + length]) for i in range(run["first"], run["last"] + 1)]
-                        out += [(xxh3_64_intdigest(s) - (1 << 63), key, i, s) for i, s in stretches]
-                    else:
-                        out.append((run["label"], key, run["first"], text[run["first"] : run["last"] + length]))
-            yield pd.DataFrame(out, columns=["label", "id", "first", "piece"])
-
-    pieces = rows.join(places, "id").mapInPandas(cut, "label long, id long, first int, piece binary")
-    return _in_order(pieces, length)
+            out = [(run["label"], key, run["first"], run["single"], text[run["first"] : run["last"] + length])
+                   for key, text, own in zip(batch["id"], batch["text"], batch["runs"]) for run in own]
+            yield pd.DataFrame(out, columns=["label", "id", "first", "single", "piece"])
+
+    pieces = rows.join(places("NOT crowded"), "id").mapInPandas(cut, "label long, id long, first int, single boolean, piece binary")
+    found = copied.unionAll(_in_order(pieces, length))
+    return found if compared.where("crowded").isEmpty() else found.unionAll(_by_hash(rows, places("crowded"), length))
 
 
 def merged(spans: Column) -> Column:

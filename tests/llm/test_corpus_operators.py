@@ -179,6 +179,23 @@ def test_repeated_stretches_go_everywhere(spark, odd_docs, no_docs, most_togethe
     assert repeated_text.remove_repeats(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("most_together", [50_000, 1])
+def test_copies_of_a_text_are_not_gathered(spark, monkeypatch, most_together):
+    rng = random.Random(7)
+    copied, shared = prose(rng, 90), prose(rng, 50)
+    texts = [copied] * 30 + [f"{prose(rng, 40)} {shared} {prose(rng, 40)}" for _ in range(5)]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "id long, text binary")
+    gathered, in_order = [], repeated_text._in_order
+    monkeypatch.setattr(repeated_text, "_in_order", lambda pieces, length: gathered.append(pieces) or in_order(pieces, length))
+    covered = {i: set() for i in range(len(texts))}
+    for r in repeated_text.repeated_stretches(rows, most_together=most_together).collect():
+        covered[r.id].update(range(r.start, r.end))
+    seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    assert covered == {i: {j + k for j in range(len(t) - 199) if seen[t[j : j + 200]] > 1 for k in range(200)} for i, t in enumerate(texts)}
+    pieces = [bytes(r.piece) for r in gathered[0].collect()]
+    assert len(pieces) == len(set(pieces)) and not any(p in copied.encode() for p in pieces)
+
+
 def test_toxicity_is_learned_from_labels(spark, odd_docs, no_docs):
     rng = random.Random(6)
     rows = [(i, prose(rng, 50) + (" what a dreadfulness" if i % 5 == 0 else ""), "en", None) for i in range(400)]
