@@ -2,9 +2,9 @@
 
 Every stretch of a document that is as long as an item gets a SimHash fingerprint, as every item
 has. Similar texts have fingerprints that differ in few bits: fingerprints are cut into blocks, and
-two that differ in at most `RADIUS` bits must have a block that differs in one bit at most, so
-looking each block up among the items' blocks and their one-bit neighbours finds all of them. The
-pairs found are then compared exactly, shingle by shingle.
+two that differ in at most `RADIUS` bits must have a block that differs in two bits at most, so
+looking each block up among the items' blocks and their neighbours finds all of them. The pairs
+found are then compared exactly, shingle by shingle.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from cabflow.llm.shingles import plain_words, shingle_hashes
 
 SHINGLE = 5  # words
 BLOCKS = 8  # of 8 bits each
-RADIUS = 2 * BLOCKS - 1
+RADIUS = 3 * BLOCKS - 1
+NEIGHBOURS = [change for change in range(256) if change.bit_count() <= 2]
 ITEMS_AT_ONCE = 20_000
 LEAKS = "array<struct<item_id: bigint, first_word: int, n_words: int, similarity: double>>"
 
@@ -47,7 +48,7 @@ class SameSizeItems:
     def __init__(self, numbers: np.ndarray, prints: np.ndarray):
         self.numbers, self.prints = numbers, prints
         self.near = np.zeros((BLOCKS, 256, len(numbers)), bool)
-        for change in (0, *(1 << i for i in range(8))):
+        for change in NEIGHBOURS:
             for b, keys in enumerate(prints[:, None].view(np.uint8).T):
                 self.near[b, keys ^ np.uint8(change), np.arange(len(numbers))] = True
 

@@ -154,6 +154,15 @@ def test_benchmark_items_are_found_verbatim_and_nearly_so(spark, odd_docs, no_do
     assert decontamination.find_leaks(no_docs, benchmark).count() == 0
 
 
+def test_items_with_a_changed_word_are_found(monkeypatch):
+    rng = np.random.default_rng(4)
+    monkeypatch.setattr(decontamination, "_hashed", lambda words: words)
+    items = rng.integers(0, 1 << 63, (500, 49), dtype=np.uint64)  # hashes of made-up words
+    changed = items.copy()
+    changed[:, 20] += np.uint64(1)  # 40 of 50 different shingles stay common
+    assert all(decontamination.ItemIndex([1], [item], 0.8).leaks(words) for item, words in zip(items, changed))
+
+
 def test_segmentations_are_distinct_decodable_and_rightly_distributed(spark, odd_docs):
     rows = sampled_pieces.sample_pieces(odd_docs, k=3).collect()
     assert all(r.decodes for r in rows) and {r.doc_id for r in rows} == set(range(10))
