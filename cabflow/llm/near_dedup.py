@@ -5,8 +5,8 @@ fraction) where that is lower than what it finds. Because one shingle's visits a
 different slots, signatures estimate the similarity with less variance than independent minima, and
 visits can stop as soon as no slot can be lowered any more.
 
-Documents that agree in all slots of a band are gathered around one of them. These loose clusters
-hold every likely pair; their texts are then compared exactly, in blocks of bounded size, and the
+Documents that agree in all slots of a band are gathered around one of them, and those unlike it
+around others. These loose clusters hold every likely pair; their texts are then compared exactly, in blocks of bounded size, and the
 confirmed links are merged into groups.
 """
 
@@ -34,7 +34,7 @@ FRACTION = np.uint64(8)  # bits of a value that hold the visit number
 class NearDuplicates:
     """What counts as a near duplicate: equal runs of `words` words, `percent` of all runs or more.
 
-    Pairs whose signatures agree in fewer than `loose` of the slots never enter a cluster. At 80
+    Pairs whose signatures agree in fewer than `loose` of the slots are never linked directly. At 80
     percent, a pair is missed by all bands with probability 7e-6. `block` documents are compared at once.
     """
 
@@ -89,6 +89,86 @@ def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series((a == b).mean(axis=1))
 
 
+def _close(rule: NearDuplicates) -> float:
+    """The share of slots in which near duplicates agree at least, five standard deviations below the expected one."""
+    share = rule.percent / 100
+    return share - 5 * np.sqrt(share * (1 - share) / SLOTS)
+
+
+def band_links(ids: np.ndarray, slots: np.ndarray, rule: NearDuplicates) -> list[tuple[int, int]]:
+    """Loose links (a, b) that leave no two near duplicates of a band in different clusters.
+
+    Members agree with a leader or wait for the next one. Whoever agrees with it so well that all its near
+    duplicates must agree loosely with the same leader, and so are linked, needs no other leader.
+    """
+    links = []
+    while len(ids) > 1:
+        agreement = (slots[1:] == slots[0]).mean(axis=1)
+        links += [(int(i), int(ids[0])) for i in ids[1:][agreement >= rule.loose]]
+        waiting = agreement < rule.loose + 1 - _close(rule)
+        ids, slots = ids[1:][waiting], slots[1:][waiting]
+    return links
+
+
+def _loose_links(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Links (a, b) that bring all likely pairs into common clusters.
+
+    The smallest member leads a band first, which settles most members of large groups. While a band is
+    left with more than a block, a random member leads next. The rest of each band is then settled in one
+    task, or for bands that stay larger, in one task for each two of their parts.
+    """
+    slots = staged(sketches.select("id", "slots").dropDuplicates(["id"]), "near-slots")
+    alike = F.pandas_udf(_agreement, "double")
+    waiting, links, before, turn = sketches.select("id", F.explode("bands").alias("band")).distinct(), None, None, 0
+    while True:
+        rank = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+        leaders = waiting.groupBy("band").agg(F.min_by("id", rank).alias("leader"), F.count("*").alias("members")).where("members > 1")
+        led = waiting.join(leaders.select("band", "leader"), "band").where("id <> leader")
+        compared = staged(
+            led.select("id", "leader").distinct().join(slots, "id")
+            .join(slots.select(F.col("id").alias("leader"), F.col("slots").alias("leader_slots")), "leader")
+            .select("id", "leader", alike("slots", "leader_slots").alias("agreement")), "near-leaders")
+        found = compared.where(F.col("agreement") >= rule.loose).select(F.col("id").alias("a"), F.col("leader").alias("b"))
+        links = found if links is None else links.unionAll(found)
+        left = compared.where(F.col("agreement") < rule.loose + 1 - float(_close(rule))).select("id", "leader")
+        waiting = staged(led.join(left, ["id", "leader"]).select("id", "band"), "near-waiting")
+        sizes = staged(waiting.groupBy("band").count().where("count > 1"), "near-bands")
+        n, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        if not n:
+            return links
+        if largest <= rule.block or before and n > 0.9 * before:
+            break
+        before, turn = n, turn + 1
+
+    parts = F.ceil(F.col("count") / rule.block).cast("int")
+    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
+    meetings = (
+        waiting.join(sizes.select("band", parts.alias("parts")), "band").withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where("parts = 1 OR own <> other")
+        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id").join(slots, "id"))
+
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            keys = rows[["band", "low", "high"]].to_numpy()
+            edges = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            last = edges[-1] if len(edges) else 0
+            rest = rows.iloc[last:]
+            yield settled(rows.iloc[:last], edges)
+        if rest is not None:
+            yield settled(rest, np.array([len(rest)]))
+
+    def settled(rows: pd.DataFrame, ends: np.ndarray) -> pd.DataFrame:
+        ids, values = rows["id"].to_numpy(), np.frombuffer(b"".join(rows["slots"]), np.uint8).reshape(-1, SLOTS)
+        found = {link for a, b in zip([0, *ends[:-1]], ends) for link in band_links(ids[a:b], values[a:b], rule)}
+        return pd.DataFrame(list(found), columns=["a", "b"], dtype=np.int64)
+
+    keys = ["band", "low", "high"]
+    return links.unionAll(meetings.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(settle, "a long, b long").distinct())
+
+
 def compare_exactly(ids: np.ndarray, texts: list[bytes], rule: NearDuplicates) -> np.ndarray:
     """For each document, the smallest id it is linked to, directly or through others of the block.
 
@@ -101,8 +181,7 @@ def compare_exactly(ids: np.ndarray, texts: list[bytes], rule: NearDuplicates) -
     vocabulary, places = np.unique(np.concatenate(sets), return_inverse=True)
     ends = np.cumsum([len(s) for s in sets])
     sizes = np.diff(ends, prepend=0)
-    share = rule.percent / 100
-    close = SLOTS * (share - 5 * np.sqrt(share * (1 - share) / SLOTS))
+    close = SLOTS * _close(rule)
     group = ids.copy()
     holds = np.zeros(len(vocabulary), bool)
     for i in range(len(ids)):
@@ -176,17 +255,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     firsts = sketches.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("first"))
     unique = sketches.join(firsts.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
 
-    banded = unique.select("id", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    pairs = banded.join(leaders.select("band", "leader"), "band").where("id <> leader").select("id", "leader").distinct()
-    slots = unique.select("id", "slots").dropDuplicates(["id"])
-    alike = F.pandas_udf(_agreement, "double")
-    loose = (
-        pairs.join(slots, "id")
-        .join(slots.select(F.col("id").alias("leader"), F.col("slots").alias("leader_slots")), "leader")
-        .where(alike("slots", "leader_slots") >= rule.loose)
-    )
-    clusters = connected_components(loose.select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    clusters = connected_components(_loose_links(unique, rule))
     groups = _confirmed_groups(rows, clusters, rule)
 
     found = (

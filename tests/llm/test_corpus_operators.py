@@ -95,6 +95,19 @@ def test_near_duplicates_match_pairwise_comparison(spark, odd_docs, no_docs):
     assert near_dedup.near_duplicate_groups(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("block", [4096, 2])
+def test_near_duplicates_are_found_behind_unrelated_leaders(spark, block):
+    rng = np.random.default_rng(9)
+    rule = near_dedup.NearDuplicates(block=block)
+    pair = rng.integers(0, 256, near_dedup.SLOTS, dtype=np.uint8)
+    other = np.where(np.arange(near_dedup.SLOTS) % 5 == 0, pair + np.uint8(1), pair)
+    unrelated = rng.integers(0, 256, (6, near_dedup.SLOTS), dtype=np.uint8)
+    # made-up sketches: all share band 1, which documents unlike the pair lead
+    rows = [(i, [1, 10 + i], s.tobytes()) for i, s in enumerate([*unrelated, pair, other])]
+    links = near_dedup._loose_links(spark.createDataFrame(rows, "id long, bands array<long>, slots binary"), rule).collect()
+    assert {tuple(sorted(link)) for link in links} == {(6, 7)}
+
+
 def test_token_counts_equal_the_library(spark, odd_docs, no_docs):
     from sentencepiece import SentencePieceProcessor
 
