@@ -53,26 +53,43 @@ def _text(col: str) -> Column:
 STRING_WIRE = [f.name for f in TRIP_WIRE_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 
 
-def is_one_object(raw: Column) -> Column:
-    """True when the text is exactly one JSON object, with nothing before or after it."""
-    values = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(values) == 1) & F.schema_of_variant(values[0]).startswith("OBJECT"), F.lit(False))
+LAST = "cabflow-end"
 
 
-def with_json_types(raw: Column, fields: list[str]) -> Column:
-    """The named top-level fields as variants, which still know their JSON type."""
-    return F.from_json(raw, ", ".join(f"{f} variant" for f in fields), {"allowSingleQuotes": "false"})
+def json_value(raw: Column) -> Column:
+    """The text's JSON value as a variant, which still knows the types of its fields.
 
+    Null unless the text is exactly one value: nothing may precede or follow it. A bare NaN
+    counts as a number; a bare infinity does not.
+    """
+    values = F.from_json(F.concat(F.lit("["), raw, F.lit(f',"{LAST}"]')), "array<variant>", {"allowSingleQuotes": "false"})
+    outside_quotes = F.regexp_replace(raw, r'(?s)"(?:[^"\\]++|\\.)*+"', "")
+    bare_infinity = raw.contains("I") & outside_quotes.contains("I")  # true, false, null and NaN have no capital I
+    return F.when((F.try_variant_get(F.get(values, F.lit(1)), F.lit("$"), "string") == LAST) & ~bare_infinity, values[0])
+
+
+def is_object_text(raw: Column) -> Column:
+    """True when JSON text begins an object."""
+    return raw.rlike(r"^[ \t\r\n]*\{")
+
+
+def field_type(value: Column, name: str) -> Column:
+    """JSON type of an object's top-level field, null where it is absent."""
+    return F.schema_of_variant(F.try_variant_get(value, F.lit(f"$.{name}"), "variant"))
 
-def wrong_json_types(variants: Column, string_fields: list[str], numeric_fields: list[str]) -> Column:
-    """True when a text field holds a non-text JSON value, or a numeric field holds text.
 
-    Spark's JSON reader accepts both (a number read as text, or "NaN" quoted); the wire
-    format allows neither. Absent and null fields are right.
+def not_text(value: Column, name: str) -> Column:
+    """True when a field holds something other than text or null, which Spark's JSON reader would turn into text."""
+    return F.coalesce(~field_type(value, name).isin("STRING", "VOID"), F.lit(False))
+
+
+def computed(df: DataFrame, keep: list[str], *columns: Column) -> DataFrame:
+    """The kept columns and new ones that are evaluated once per row.
+
+    Spark would copy the expression of a plain column into every later filter and expression that
+    names it, and parse a message dozens of times. It does not look through a generator.
     """
-    kind = lambda name: F.schema_of_variant(variants[name])
-    wrong = [~kind(n).isin("STRING", "VOID") for n in string_fields] + [kind(n) == "STRING" for n in numeric_fields]
-    return reduce(lambda a, b: a | b, [F.coalesce(w, F.lit(False)) for w in wrong])
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
 # --- trip messages -----------------------------------------------------------------
@@ -89,13 +106,16 @@ def decode_trip_json(messages: DataFrame, value_col: str = "value", keep: list[s
     schema = T.StructType(TRIP_WIRE_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType(), True)])
     raw = _text(value_col)
     parsed = F.from_json(raw, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    staged = messages.select(*keep, raw.alias("raw_value"), parsed.alias("_m"),
-                             with_json_types(raw, STRING_WIRE + _NUMERIC_WIRE).alias("_kinds"))
-    blank = F.trim(F.regexp_replace("raw_value", r"\s", " ")) == ""
-    corrupt = (F.col(f"_m.{CORRUPT}").isNotNull() | wrong_json_types(F.col("_kinds"), STRING_WIRE, _NUMERIC_WIRE)
-               | (F.col("raw_value").isNotNull() & ~blank & ~is_one_object(F.col("raw_value"))))
-    fields = [F.when(~corrupt, F.col(f"_m.{f.name}")).alias(f.name) for f in TRIP_WIRE_SCHEMA.fields]
-    return staged.select(*keep, "raw_value", F.coalesce(corrupt, F.lit(False)).alias("is_corrupt"), *fields)
+    staged = computed(messages, keep, raw.alias("raw_value"), parsed.alias("_m"), json_value(raw).alias("_json"))
+    one_object = F.col("_json").isNotNull() & is_object_text(F.col("raw_value"))
+    # the reader takes quoted NaN as a number
+    wrong_types = [not_text(F.col("_json"), n) for n in STRING_WIRE] + [
+        F.coalesce(field_type(F.col("_json"), n) == "STRING", F.lit(False)) for n in _NUMERIC_WIRE]
+    corrupt = F.col("raw_value").rlike(r"\S") & (
+        ~one_object | F.col(f"_m.{CORRUPT}").isNotNull() | reduce(lambda a, b: a | b, wrong_types))
+    judged = computed(staged, [*keep, "raw_value", "_m"], F.coalesce(corrupt, F.lit(False)).alias("is_corrupt"))
+    fields = [F.when(~F.col("is_corrupt"), F.col(f"_m.{f.name}")).alias(f.name) for f in TRIP_WIRE_SCHEMA.fields]
+    return judged.select(*keep, "raw_value", "is_corrupt", *fields)
 
 
 def split_valid_corrupt(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,11 +125,6 @@ def split_valid_corrupt(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, corrupt
 
 
-def _count_value(c: Column) -> Column:
-    """Wire double -> whole count: NaN becomes null, others truncate toward zero."""
-    return F.when(F.isnan(c), F.lit(None).cast("long")).otherwise(c.try_cast("long"))
-
-
 def wire_castable(df: DataFrame | None = None) -> Column:
     """True when every present time text parses and every count converts to a long."""
     conds = []
@@ -130,7 +145,7 @@ def stored_trip_columns() -> list[Column]:
         if name in TIME_COLUMNS:
             c = parse_time_text(c)
         elif name in COUNT_COLUMNS:
-            c = _count_value(c)
+            c = c.try_cast("long")  # toward zero; NaN becomes null
         else:
             c = c.cast(dtype)
         out.append(c.alias(name))
@@ -179,7 +194,8 @@ def encode_trip_json(trips: DataFrame, keep: list[str] | None = None) -> DataFra
     """One unkeyed JSON message per trip: every field present, nulls as null, times as text.
 
     Times are written 'yyyy-MM-dd HH:mm:ss' in UTC; passenger_count and RatecodeID
-    travel as doubles; NaN travels as the bare token NaN, which the decoder reads back.
+    travel as doubles; NaN travels as the bare token NaN, and an infinity as a number too
+    large for a double. The decoder reads both back.
     """
     fields = []
     for name, _ in TRIP_FIELDS:
@@ -191,14 +207,15 @@ def encode_trip_json(trips: DataFrame, keep: list[str] | None = None) -> DataFra
         F.struct(*fields),
         {"ignoreNullFields": "false", "timestampFormat": TRIP_TIME_FORMAT, "timeZone": "UTC"},
     )
-    # to_json quotes non-finite numbers; numeric fields carry them as bare tokens. The
-    # rewrite runs only on rows holding such a value, so the common row skips the regex.
+    # to_json quotes non-finite numbers. The rewrite runs only on rows holding such a
+    # value, so the common row skips the regex.
     names = "|".join(_NUMERIC_WIRE)
     present = set(trips.columns)
     wire = [F.col(n).cast("double") for n in _NUMERIC_WIRE if n in present]
     non_finite = [F.isnan(c) | (F.abs(c) == F.lit(float("inf"))) for c in wire]
     if non_finite:
-        unquote = F.regexp_replace(text, f'"({names})":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+        unquote = F.regexp_replace(text, f'"({names})":"NaN"', '"$1":NaN')
+        unquote = F.regexp_replace(unquote, f'"({names})":"(?<sign>-?)Infinity"', '"$1":${sign}1e999')
         text = F.when(reduce(lambda a, b: a | b, non_finite), unquote).otherwise(text)
     return trips.select(*(keep or []), F.lit(None).cast("string").alias("key"), text.alias("value"))
 
@@ -222,13 +239,13 @@ def decode_flow_fields(messages: DataFrame, value_col: str = "value", keep: list
     keep = MESSAGE_KEYS if keep is None else keep
     raw = _text(value_col)
     parsed = F.from_json(raw, FLOW_FIELD_SCHEMA, {"mode": "PERMISSIVE"})
-    texts = [f.name for f in FLOW_FIELD_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-    staged = messages.select(*keep, with_json_types(raw, texts).alias("_kinds"), parsed.alias("_f"))
+    staged = computed(messages, keep, raw.alias("_raw"), json_value(raw).alias("_json"), parsed.alias("_f"))
+    one_object = F.col("_json").isNotNull() & is_object_text(F.col("_raw"))
 
     def field(f: T.StructField) -> Column:
-        c = F.col(f"_f.{f.name}")
+        c = F.when(one_object, F.col(f"_f.{f.name}"))
         if isinstance(f.dataType, T.StringType):
-            c = F.when(~wrong_json_types(F.col("_kinds"), [f.name], []), c)
+            c = F.when(~not_text(F.col("_json"), f.name), c)
         return c.alias(f.name)
 
     fields = staged.select(*keep, *[field(f) for f in FLOW_FIELD_SCHEMA.fields])
@@ -250,7 +267,8 @@ def decode_flow_updates(messages: DataFrame, value_col: str = "value") -> DataFr
     """
     raw = _text(value_col)
     parsed = F.from_json(raw, FLOW_UPDATE_WIRE_SCHEMA, {"mode": "PERMISSIVE"})
-    staged = messages.where(is_one_object(raw)).select("msg_partition", "msg_offset", parsed.alias("_u"))
+    kept = messages.where(json_value(raw).isNotNull() & is_object_text(raw))
+    staged = kept.select("msg_partition", "msg_offset", parsed.alias("_u"))
     return staged.select(
         "msg_partition", "msg_offset", *[F.col(f"_u.{f.name}").alias(f.name) for f in FLOW_UPDATE_WIRE_SCHEMA.fields]
     )

@@ -136,6 +136,15 @@ ODD_PAYLOADS = [
     ("{}", False),
     ("  ", False),
     ("[1]", True),
+    ('[{"VendorID":1}]', True),
+    ('{"fare_amount":Infinity}', True),
+    ('{"fare_amount":-INF}', True),
+    ('{"fare_amount":1e999,"store_and_fwd_flag":"I"}', False),
+    ('{"VendorID":1}] trailing', True),
+    ('{"VendorID":1},{"VendorID":2}', True),
+    ('{"VendorID":161.0}', True),
+    ('{"note":"a \\"quoted\\" Infinity","VendorID":1}', False),
+    ("null", True),
 ]
 
 
@@ -144,3 +153,13 @@ def test_decoding_looks_at_top_level_fields_of_one_object(spark):
     df = spark.createDataFrame(rows, "msg_offset long, value binary")
     got = {r.msg_offset: r.is_corrupt for r in messages.decode_trip_json(df, keep=["msg_offset"]).collect()}
     assert got == {i: corrupt for i, (_, corrupt) in enumerate(ODD_PAYLOADS)}
+
+
+def test_flow_fields_need_exactly_one_object(spark):
+    # made-up payloads: (text, pickup zone)
+    payloads = [('{"PULocationID":7}', 7), ('{"PULocationID":7} trailing', None), ('{"PULocationID":7}{"PULocationID":8}', None),
+                ("{'PULocationID':7}", None), ('[{"PULocationID":7}]', None), ('{"PULocationID":7,"fare_amount":"x"}', 7),
+                ('{"PULocationID":7,"tpep_pickup_datetime":5}', 7), ("", None), (None, None)]
+    df = spark.createDataFrame([(0, i, text) for i, (text, _) in enumerate(payloads)], MESSAGE_SCHEMA)
+    got = {r.msg_offset: (r.PULocationID, r.tpep_pickup_datetime) for r in messages.decode_flow_fields(df).collect()}
+    assert got == {i: (zone, None) for i, (_, zone) in enumerate(payloads)}
