@@ -6,8 +6,8 @@ different slots, signatures estimate the similarity with less variance than inde
 visits can stop as soon as no slot can be lowered any more.
 
 Documents that agree in all slots of a band are gathered around one of them, and those unlike it
-around others. These loose clusters hold every likely pair; their texts are then compared exactly, in blocks of bounded size, and the
-confirmed links are merged into groups.
+around others. These loose clusters hold every likely pair; their texts are then compared exactly, in
+blocks of bounded size, and the confirmed links are merged into groups.
 """
 
 from __future__ import annotations
@@ -95,47 +95,62 @@ def _close(rule: NearDuplicates) -> float:
     return share - 5 * np.sqrt(share * (1 - share) / SLOTS)
 
 
-def band_links(ids: np.ndarray, slots: np.ndarray, rule: NearDuplicates) -> list[tuple[int, int]]:
+def band_links(ids: np.ndarray, slots: np.ndarray, clusters: np.ndarray, rule: NearDuplicates) -> list[tuple[int, int]]:
     """Loose links (a, b) that leave no two near duplicates of a band in different clusters.
 
-    Members agree with a leader or wait for the next one. Whoever agrees with it so well that all its near
-    duplicates must agree loosely with the same leader, and so are linked, needs no other leader.
+    One member after the other leads and is compared with the members of other clusters, until all that
+    still wait are in one. Whoever agrees with a leader so well that all its near duplicates must agree
+    loosely with the same leader, and so are linked, stops waiting. Each link joins two clusters, so there
+    are fewer links than members.
     """
-    links = []
-    while len(ids) > 1:
-        agreement = (slots[1:] == slots[0]).mean(axis=1)
-        links += [(int(i), int(ids[0])) for i in ids[1:][agreement >= rule.loose]]
-        waiting = agreement < rule.loose + 1 - _close(rule)
-        ids, slots = ids[1:][waiting], slots[1:][waiting]
+    links, clusters = [], clusters.copy()
+    while len(ids) and (clusters != clusters[0]).any():
+        others = np.flatnonzero(clusters != clusters[0])
+        agreement = (slots[others] == slots[0]).mean(axis=1)
+        alike = others[agreement >= rule.loose]
+        joined, places = np.unique(clusters[alike], return_index=True)
+        links += [(int(ids[i]), int(ids[0])) for i in alike[places]]
+        clusters[np.isin(clusters, joined)] = clusters[0]
+        waiting = np.ones(len(ids), bool)
+        waiting[0] = False
+        waiting[others[agreement >= rule.loose + 1 - _close(rule)]] = False
+        ids, slots, clusters = ids[waiting], slots[waiting], clusters[waiting]
     return links
 
 
-def _loose_links(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """Links (a, b) that bring all likely pairs into common clusters.
+def _loose_clusters(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """(node, component) that brings all likely pairs into common clusters.
 
-    The smallest member leads a band first, which settles most members of large groups. While a band is
-    left with more than a block, a random member leads next. The rest of each band is then settled in one
-    task, or for bands that stay larger, in one task for each two of their parts.
+    The smallest member leads each band first, which settles most members of large groups. From then on
+    only bands whose waiting members lie in several clusters matter. While such a band is larger than a
+    block, a random member leads next. The rest of each band is then settled in one task, or for bands
+    that stay larger, in one task for each two of their parts.
     """
     slots = staged(sketches.select("id", "slots").dropDuplicates(["id"]), "near-slots")
     alike = F.pandas_udf(_agreement, "double")
-    waiting, links, before, turn = sketches.select("id", F.explode("bands").alias("band")).distinct(), None, None, 0
+    waiting = sketches.select("id", F.explode("bands").alias("band"), F.col("id").alias("cluster")).distinct()
+    clusters, before, turn = None, None, 0
     while True:
-        rank = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-        leaders = waiting.groupBy("band").agg(F.min_by("id", rank).alias("leader"), F.count("*").alias("members")).where("members > 1")
-        led = waiting.join(leaders.select("band", "leader"), "band").where("id <> leader")
+        first = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+        leaders = waiting.groupBy("band").agg(F.min_by(F.struct("id", "cluster"), first).alias("leader"), F.count("*").alias("members"))
+        led = waiting.join(leaders.where("members > 1").select("band", "leader.id", "leader.cluster").toDF("band", "leader", "led_by"), "band")
         compared = staged(
-            led.select("id", "leader").distinct().join(slots, "id")
+            led.where("cluster <> led_by").select("id", "cluster", "leader").distinct().join(slots, "id")
             .join(slots.select(F.col("id").alias("leader"), F.col("slots").alias("leader_slots")), "leader")
-            .select("id", "leader", alike("slots", "leader_slots").alias("agreement")), "near-leaders")
-        found = compared.where(F.col("agreement") >= rule.loose).select(F.col("id").alias("a"), F.col("leader").alias("b"))
-        links = found if links is None else links.unionAll(found)
-        left = compared.where(F.col("agreement") < rule.loose + 1 - float(_close(rule))).select("id", "leader")
-        waiting = staged(led.join(left, ["id", "leader"]).select("id", "band"), "near-waiting")
-        sizes = staged(waiting.groupBy("band").count().where("count > 1"), "near-bands")
+            .select("id", "cluster", "leader", alike("slots", "leader_slots").alias("agreement")), "near-leaders")
+        links = compared.where(F.col("agreement") >= rule.loose).groupBy("cluster", F.col("leader").alias("b")).agg(F.min("id").alias("a")).select("a", "b")
+        clusters = staged(connected_components(links if clusters is None else links.unionAll(clusters.toDF("a", "b"))), "near-clusters")
+
+        settled = compared.where(F.col("agreement") >= rule.loose + 1 - float(_close(rule))).select("id", "leader")
+        still = led.where("id <> leader").join(settled, ["id", "leader"], "left_anti").select("id", "band")
+        moved = still.join(clusters.withColumnRenamed("node", "id"), "id", "left").select("id", "band", F.coalesce("component", "id").alias("cluster"))
+        waiting = staged(moved, "near-waiting")
+        sizes = staged(waiting.groupBy("band").agg(F.count("*").alias("count"), F.min("cluster").alias("low"), F.max("cluster").alias("high"))
+                       .where("low <> high").select("band", "count"), "near-bands")
         n, largest = sizes.agg(F.sum("count"), F.max("count")).first()
         if not n:
-            return links
+            return clusters
+        waiting = waiting.join(sizes.select("band"), "band", "left_semi")
         if largest <= rule.block or before and n > 0.9 * before:
             break
         before, turn = n, turn + 1
@@ -146,7 +161,7 @@ def _loose_links(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
         waiting.join(sizes.select("band", parts.alias("parts")), "band").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .where("parts = 1 OR own <> other")
-        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id").join(slots, "id"))
+        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "cluster").join(slots, "id"))
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -156,17 +171,19 @@ def _loose_links(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
             edges = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
             last = edges[-1] if len(edges) else 0
             rest = rows.iloc[last:]
-            yield settled(rows.iloc[:last], edges)
+            yield linked(rows.iloc[:last], edges)
         if rest is not None:
-            yield settled(rest, np.array([len(rest)]))
+            yield linked(rest, np.array([len(rest)]))
 
-    def settled(rows: pd.DataFrame, ends: np.ndarray) -> pd.DataFrame:
+    def linked(rows: pd.DataFrame, ends: np.ndarray) -> pd.DataFrame:
         ids, values = rows["id"].to_numpy(), np.frombuffer(b"".join(rows["slots"]), np.uint8).reshape(-1, SLOTS)
-        found = {link for a, b in zip([0, *ends[:-1]], ends) for link in band_links(ids[a:b], values[a:b], rule)}
+        groups = rows["cluster"].to_numpy()
+        found = {link for a, b in zip([0, *ends[:-1]], ends) for link in band_links(ids[a:b], values[a:b], groups[a:b], rule)}
         return pd.DataFrame(list(found), columns=["a", "b"], dtype=np.int64)
 
     keys = ["band", "low", "high"]
-    return links.unionAll(meetings.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(settle, "a long, b long").distinct())
+    links = meetings.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(settle, "a long, b long").distinct()
+    return connected_components(links.unionAll(clusters.toDF("a", "b")))
 
 
 def compare_exactly(ids: np.ndarray, texts: list[bytes], rule: NearDuplicates) -> np.ndarray:
@@ -248,14 +265,15 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     """One row per document: key, n_shingles, component_id (smallest key of its group) and kept.
 
     Documents without words are groups of their own. Texts with equal shingles count as one text in
-    the search, however many copies there are. Rows that repeat a key count as one document.
+    the search, however many copies there are. Rows that repeat a key count as one document; rows
+    without a key belong to no group and are left out.
     """
-    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).where("id IS NOT NULL")
     sketches = staged(_sketches(rows, rule), "near-sketches")
-    firsts = sketches.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("first"))
+    firsts = staged(sketches.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("first")), "near-firsts")
     unique = sketches.join(firsts.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
 
-    clusters = connected_components(_loose_links(unique, rule))
+    clusters = _loose_clusters(unique, rule)
     groups = _confirmed_groups(rows, clusters, rule)
 
     found = (

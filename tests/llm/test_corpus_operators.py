@@ -104,8 +104,23 @@ def test_near_duplicates_are_found_behind_unrelated_leaders(spark, block):
     unrelated = rng.integers(0, 256, (6, near_dedup.SLOTS), dtype=np.uint8)
     # made-up sketches: all share band 1, which documents unlike the pair lead
     rows = [(i, [1, 10 + i], s.tobytes()) for i, s in enumerate([*unrelated, pair, other])]
-    links = near_dedup._loose_links(spark.createDataFrame(rows, "id long, bands array<long>, slots binary"), rule).collect()
-    assert {tuple(sorted(link)) for link in links} == {(6, 7)}
+    clusters = near_dedup._loose_clusters(spark.createDataFrame(rows, "id long, bands array<long>, slots binary"), rule).collect()
+    assert {tuple(c) for c in clusters} == {(6, 6), (7, 6)}
+
+
+def test_links_of_a_band_grow_with_its_size_only():
+    rng, rule = np.random.default_rng(4), near_dedup.NearDuplicates()
+    # made-up signatures: all agree with each other in about 45 percent of the slots, neighbours in 85
+    centre = rng.integers(0, 256, near_dedup.SLOTS, dtype=np.uint8)
+    slots = np.where(rng.random((800, near_dedup.SLOTS)) < 0.67, centre, rng.integers(0, 256, (800, near_dedup.SLOTS), dtype=np.uint8))
+    slots[1::2] = np.where(rng.random((400, near_dedup.SLOTS)) < 0.85, slots[::2], slots[1::2])
+    ids = rng.permutation(800)
+    links = near_dedup.band_links(ids, slots, ids, rule)
+    group = {int(i): int(i) for i in ids}
+    for a, b in links:
+        old, new = group[a], group[b]
+        group = {i: new if g == old else g for i, g in group.items()}
+    assert len(links) < 800 and all(group[int(a)] == group[int(b)] for a, b in zip(ids[::2], ids[1::2]))
 
 
 def test_token_counts_equal_the_library(spark, odd_docs, no_docs):
