@@ -128,23 +128,24 @@ def _loose_clusters(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
     """
     slots = staged(sketches.select("id", "slots").dropDuplicates(["id"]), "near-slots")
     alike = F.pandas_udf(_agreement, "double")
-    waiting = sketches.select("id", F.explode("bands").alias("band"), F.col("id").alias("cluster")).distinct()
+    bands = sketches.select("id", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
+    led = bands.join(staged(shared.select("band", "leader"), "near-shared"), "band").select(
+        "band", "id", F.col("id").alias("cluster"), "leader", F.col("leader").alias("led_by"))
     clusters, before, turn = None, None, 0
     while True:
-        first = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-        leaders = waiting.groupBy("band").agg(F.min_by(F.struct("id", "cluster"), first).alias("leader"), F.count("*").alias("members"))
-        led = waiting.join(leaders.where("members > 1").select("band", "leader.id", "leader.cluster").toDF("band", "leader", "led_by"), "band")
+        led = staged(led, "near-led")
         compared = staged(
             led.where("cluster <> led_by").select("id", "cluster", "leader").distinct().join(slots, "id")
             .join(slots.select(F.col("id").alias("leader"), F.col("slots").alias("leader_slots")), "leader")
             .select("id", "cluster", "leader", alike("slots", "leader_slots").alias("agreement")), "near-leaders")
-        links = compared.where(F.col("agreement") >= rule.loose).groupBy("cluster", F.col("leader").alias("b")).agg(F.min("id").alias("a")).select("a", "b")
+        links = compared.where(F.col("agreement") >= rule.loose).groupBy("cluster", "leader").agg(F.min("id").alias("a")).select("a", F.col("leader").alias("b"))
         clusters = staged(connected_components(links if clusters is None else links.unionAll(clusters.toDF("a", "b"))), "near-clusters")
 
         settled = compared.where(F.col("agreement") >= rule.loose + 1 - float(_close(rule))).select("id", "leader")
-        still = led.where("id <> leader").join(settled, ["id", "leader"], "left_anti").select("id", "band")
-        moved = still.join(clusters.withColumnRenamed("node", "id"), "id", "left").select("id", "band", F.coalesce("component", "id").alias("cluster"))
-        waiting = staged(moved, "near-waiting")
+        still = led.where("id <> leader").join(settled, ["id", "leader"], "left_anti").select("id", "band").distinct()
+        waiting = staged(still.join(clusters.withColumnRenamed("node", "id"), "id", "left").select(
+            "id", "band", F.coalesce("component", "id").alias("cluster")), "near-waiting")
         sizes = staged(waiting.groupBy("band").agg(F.count("*").alias("count"), F.min("cluster").alias("low"), F.max("cluster").alias("high"))
                        .where("low <> high").select("band", "count"), "near-bands")
         n, largest = sizes.agg(F.sum("count"), F.max("count")).first()
@@ -154,6 +155,9 @@ def _loose_clusters(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
         if largest <= rule.block or before and n > 0.9 * before:
             break
         before, turn = n, turn + 1
+        rank = F.xxhash64("id", F.lit(turn))
+        leaders = waiting.groupBy("band").agg(F.min_by("id", rank).alias("leader"), F.min_by("cluster", rank).alias("led_by"))
+        led = waiting.join(staged(leaders, "near-shared"), "band").select("band", "id", "cluster", "leader", "led_by")
 
     parts = F.ceil(F.col("count") / rule.block).cast("int")
     own = F.pmod(F.xxhash64("id"), "parts").cast("int")
