@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.config import fresh_workspace
-from cabflow.llm import decontamination, line_frequency, near_dedup, personal_data, repeated_text, sampled_pieces, sharding, token_counts, toxicity, warc
+from cabflow.llm import decontamination, line_frequency, near_dedup, nearest, personal_data, repeated_text, sampled_pieces, sharding, token_counts, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +102,9 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0")).select("query_id", "rank", "vec_id", "score")
