@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.config import fresh_workspace
-from cabflow.llm import decontamination, line_frequency, near_dedup, nearest, personal_data, repeated_text, sampled_pieces, sharding, token_counts, toxicity, warc
+from cabflow.llm import alignment, decontamination, line_frequency, near_dedup, nearest, personal_data, repeated_text, sampled_pieces, sharding, token_counts, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,3 +108,8 @@ def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0")).select("query_id", "rank", "vec_id", "score")
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common the linked pairs are."""
+    return alignment.align_tokenizers(_table(spark, data_dir, "documents"))
