@@ -3,8 +3,8 @@
 Both tokenizers cut a text into runs of bytes. Where a token of each ends at the same byte, a group closes:
 the tokens inside cover the same bytes. Each pair of tokens that share a group is linked.
 
-A task encodes documents in slices. Token lengths summed up along a slice give the bytes where tokens end; a
-hash join of both sides on (document, end) finds the common ends, and another on the group links the tokens.
+A task encodes documents in slices. Token lengths summed up along a slice give the places where tokens end,
+each of which belongs to one document; a hash join of both sides on that place finds the common ends.
 How many documents hold a pair is first counted within a part, a bounded stretch of documents of one task, and
 then over all parts by Spark. Each part receives the totals of its own pairs only, so no table of all pairs
 has to fit into one place.
@@ -13,6 +13,7 @@ has to fit into one place.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,10 @@ from cabflow.llm.staging import staged
 
 SLICE_BYTES = 1 << 21  # texts encoded at once
 PART_PAIRS = 2_000_000  # pairs of documents after which a part closes
-IDS = 1 << 32  # a pair of ids (a, b) is the number a * IDS + b
+LONG_GROUP = 4096  # links of a group above which equal tokens are first counted
+IDS = 1 << 20  # a pair of ids (a, b) is the number a * IDS + b
+# how byte-level vocabularies cut a text into words before they merge bytes
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ALIGNED = ("part string, id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "pairs array<int>, links array<long>, part_pairs array<long>, part_documents array<long>")
@@ -53,18 +58,19 @@ class Vocabulary:
 
 
 def byte_level(path: str) -> Vocabulary:
-    """A byte-level vocabulary; each text is read with a space before it."""
-    from tokenizers import Tokenizer
+    """A byte-level vocabulary; each text is read with a space before it.
 
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    model, alphabet = Tokenizer.from_file(path), byte_alphabet()
-    model.encode_special_tokens = True
-    model.no_truncation()
-    model.no_padding()
-    names = [model.id_to_token(i) or "" for i in range(model.get_vocab_size())]
-    pieces = [bytes(map(alphabet.__getitem__, n)) if all(c in alphabet for c in n) else n.encode() for n in names]
-    return Vocabulary(lambda texts: [e.ids for e in model.encode_batch([" " + t for t in texts], add_special_tokens=False)],
-                      pa.array(pieces, pa.large_binary()))
+    Its ids are also the order in which tokens are merged, so the file can drive the faster of two encoders.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)
+    alphabet, special = byte_alphabet(), {t["content"]: t["id"] for t in model["added_tokens"]}
+    ids = {bytes(map(alphabet.__getitem__, name)): i for name, i in model["model"]["vocab"].items() if name not in special}
+    encoder = tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ids, special_tokens={})
+    pieces = [b""] * (max([*ids.values(), *special.values()]) + 1)
+    for piece, i in ids.items():
+        pieces[i] = piece
+    return Vocabulary(lambda texts: [encoder.encode_ordinary(" " + t) for t in texts], pa.array(pieces, pa.large_binary()))
 
 
 def piece_level(path: str) -> Vocabulary:
@@ -103,39 +109,70 @@ def _faithful(vocabulary: Vocabulary, ids: np.ndarray, parents: np.ndarray, text
 
 @dataclass
 class Side:
+    """One tokenizer's tokens of a slice: their ids, documents, and groups as `start` and `size` for each group."""
+
     ids: np.ndarray
     parents: np.ndarray
     ends: np.ndarray
+    group: np.ndarray = None
+    size: np.ndarray = None
+    start: np.ndarray = None
+
+    def divide(self, group_of_byte: np.ndarray, groups: int) -> None:
+        self.group = group_of_byte[self.ends - 1]
+        self.size = np.bincount(self.group, minlength=groups)
+        self.start = np.cumsum(self.size) - self.size
+
+    def tokens(self, group: int) -> np.ndarray:
+        return self.ids[self.start[group] : self.start[group] + self.size[group]]
 
 
 def _side(vocabulary: Vocabulary, ids: np.ndarray, parents: np.ndarray, good: np.ndarray) -> Side:
-    """Tokens of the good documents with the byte of their document where they end."""
     ids, parents = ids[good[parents]], parents[good[parents]]
-    ends = np.cumsum(vocabulary.lengths[ids])
-    first = np.searchsorted(parents, np.arange(len(good)))
-    before = np.concatenate([[0], ends])[first]
-    return Side(ids, parents, ends - before[parents])
+    return Side(ids, parents, np.cumsum(vocabulary.lengths[ids]))
 
 
-def _groups_text(a: Side, b: Side, group_a: np.ndarray, group_b: np.ndarray, names: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _written(a: Side, b: Side, names: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All groups written as `a1,a2|b1;...`: (the written tokens in this order, the document of each).
 
     `names` holds every id four times: followed by `,`, `|`, `;` and nothing.
     """
     count = len(names) // 4
-    last_a = np.diff(group_a, append=-1) != 0
-    last_b = np.diff(group_b, append=-1) != 0
+    last_a, last_b = (np.diff(s.group, append=-1) != 0 for s in (a, b))
     final = np.diff(b.parents, append=-1) != 0
     written = np.empty(len(a.ids) + len(b.ids), np.int64)
     parents = np.empty_like(written)
-    at_a = np.arange(len(a.ids)) + np.searchsorted(group_b, group_a)
-    at_b = np.arange(len(b.ids)) + np.searchsorted(group_a, group_b, side="right")
+    at_a = np.arange(len(a.ids)) + b.start[a.group]
+    at_b = np.arange(len(b.ids)) + (a.start + a.size)[b.group]
     written[at_a] = a.ids + count * last_a
     written[at_b] = b.ids + count * np.where(final, 3, np.where(last_b, 2, 0))
     parents[at_a], parents[at_b] = a.parents, b.parents
     return names.take(pa.array(written)), parents
 
 
+def _linked(a: Side, b: Side) -> pa.Table:
+    """(document, pair, links): the distinct linked pairs of each document, in order."""
+    long = a.size * b.size > LONG_GROUP
+    left = np.flatnonzero(~long[a.group])
+    times = b.size[a.group[left]]
+    places = np.arange(times.sum()) + np.repeat(b.start[a.group[left]] - (np.cumsum(times) - times), times)
+    span = IDS * IDS
+    keys = np.sort(np.repeat(a.parents[left] * span + a.ids[left] * IDS, times) + b.ids[places])
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    keys, links = [keys[first]], [np.diff(first, append=len(keys))]
+    for group in np.flatnonzero(long):
+        (a_ids, n_a), (b_ids, n_b) = (np.unique(s.tokens(group), return_counts=True) for s in (a, b))
+        keys.append((a.parents[a.start[group]] * span + a_ids[:, None] * IDS + b_ids).ravel())
+        links.append((n_a[:, None] * n_b).ravel())
+    keys, links = np.concatenate(keys), np.concatenate(links)
+    if long.any():
+        keys, place = np.unique(keys, return_inverse=True)
+        total = np.zeros(len(keys), np.int64)
+        np.add.at(total, place, links)
+        links = total
+    return pa.table({"document": keys // span, "pair": keys % span, "links": links})
+
+
 def align(texts: list[str], a_words: Vocabulary, b_words: Vocabulary, names: pa.Array) -> tuple[pa.Table, pa.Table]:
     """(one row per text, the distinct linked pairs of each text) of a slice of documents."""
     spaced = pa.array([(" " + t).encode() for t in texts], pa.large_binary())
@@ -144,32 +181,22 @@ def align(texts: list[str], a_words: Vocabulary, b_words: Vocabulary, names: pa.
     good &= np.array([bool(t) for t in texts], bool)
     a, b = _side(a_words, a_ids, a_of, good), _side(b_words, b_ids, b_of, good)
 
-    ends = [pa.table({"document": s.parents, "end": s.ends}) for s in (a, b)]
-    common = ends[0].join(ends[1], ["document", "end"], join_type="inner", use_threads=False).sort_by([("document", "ascending"), ("end", "ascending")])
-    stride = pc.max(pc.binary_length(spaced)).as_py() + 1
-    closes = common["document"].to_numpy() * stride + common["end"].to_numpy()
-    groups = [np.searchsorted(closes, s.parents * stride + s.ends) for s in (a, b)]
-
-    # equal tokens of a group count once with their number, so a long group stays small
-    left, right = (
-        pa.table({"group": g, "document": s.parents, name: s.ids}).group_by(["group", "document", name], use_threads=False).aggregate([([], "count_all")])
-        for g, s, name in zip(groups, (a, b), "ab"))
-    linked = left.rename_columns(["group", "document", "a", "n_a"]).join(
-        right.select(["group", "b", "count_all"]).rename_columns(["group", "b", "n_b"]), "group", join_type="inner", use_threads=False)
-    pairs = pa.table({
-        "document": linked["document"],
-        "pair": pc.add(pc.multiply(linked["a"], IDS), linked["b"]),
-        "links": pc.multiply(linked["n_a"], linked["n_b"]),
-    }).group_by(["document", "pair"], use_threads=False).aggregate([("links", "sum")]).sort_by([("document", "ascending"), ("pair", "ascending")])
-
-    written, owner = _groups_text(a, b, *groups, names)
+    common = pa.table({"end": a.ends, "document": a.parents}).join(pa.table({"end": b.ends}), "end", join_type="left semi", use_threads=False)
+    closes = np.zeros(int(a.ends[-1]) + 1 if len(a.ends) else 1, np.int64)
+    closes[common["end"].to_numpy()] = 1
+    group_of_byte = np.cumsum(closes)
+    for side in (a, b):
+        side.divide(group_of_byte, common.num_rows)
+    pairs = _linked(a, b)
+
+    written, owner = _written(a, b, names)
     sizes, text = pc.binary_length(written).to_numpy(), _joined(written).tobytes()
     stops = np.cumsum(np.bincount(owner, sizes, len(texts)).astype(np.int64))
     digests = [hashlib.sha256(text[start:stop]).hexdigest() if stop > start else "" for start, stop in zip([0, *stops[:-1]], stops)]
     rows = pa.table({
         "n_a": np.bincount(a.parents, minlength=len(texts)), "n_b": np.bincount(b.parents, minlength=len(texts)),
         "n_groups": np.bincount(common["document"].to_numpy(), minlength=len(texts)),
-        "n_links": np.bincount(pairs["document"].to_numpy(), pairs["links_sum"].to_numpy(), len(texts)).astype(np.int64),
+        "n_links": np.bincount(pairs["document"].to_numpy(), pairs["links"].to_numpy(), len(texts)).astype(np.int64),
         "groups_sha256": digests,
     })
     return rows, pairs
@@ -190,19 +217,19 @@ def _part(name: str, ids: list[pa.Array], rows: list[pa.Table], pairs: list[pa.T
     rows, starts = pa.concat_tables(rows), np.cumsum([0, *(r.num_rows for r in rows)])
     document = np.concatenate([p["document"].to_numpy() + s for p, s in zip(pairs, starts)])
     pairs = pa.concat_tables(pairs)
-    coded = pairs["pair"].combine_chunks().dictionary_encode()
+    held = pairs.group_by("pair", use_threads=False).aggregate([([], "count_all")])
+    codes = pc.index_in(pairs["pair"].combine_chunks(), held["pair"].combine_chunks())
     offsets = pa.array(np.searchsorted(document, np.arange(rows.num_rows + 1)).astype(np.int32))
-    counts = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
     schema = pa.schema([("part", pa.string()), ("id", pa.int64()), *((n, pa.int64()) for n in ("n_a", "n_b", "n_groups", "n_links")),
                         ("groups_sha256", pa.string()), ("pairs", pa.list_(pa.int32())), ("links", pa.list_(pa.int64())),
                         ("part_pairs", pa.list_(pa.int64())), ("part_documents", pa.list_(pa.int64()))])
     documents = {
         "part": pa.array([name] * rows.num_rows), "id": pa.concat_arrays(ids), **{n: rows[n] for n in rows.column_names},
-        "pairs": pa.ListArray.from_arrays(offsets, coded.indices.cast(pa.int32())),
-        "links": pa.ListArray.from_arrays(offsets, pairs["links_sum"].combine_chunks()),
+        "pairs": pa.ListArray.from_arrays(offsets, codes),
+        "links": pa.ListArray.from_arrays(offsets, pairs["links"].combine_chunks()),
         "part_pairs": pa.nulls(rows.num_rows), "part_documents": pa.nulls(rows.num_rows),
     }
-    own = {n: [None] for n in schema.names} | {"part": [name], "part_pairs": [coded.dictionary], "part_documents": [counts]}
+    own = {n: [None] for n in schema.names} | {"part": [name], "part_pairs": [held["pair"].to_numpy()], "part_documents": [held["count_all"].to_numpy()]}
     return pa.concat_tables([pa.table(documents).select(schema.names).cast(schema), pa.table(own, schema=schema)])
 
 

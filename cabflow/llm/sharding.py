@@ -137,7 +137,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, rows_per_
     in_range = Window.partitionBy("target").orderBy(F.xxhash64("key", F.lit(2)), "row", "block", "place")
     placed = (
         dealt.withColumn("place", F.row_number().over(in_block) - 1)
-        .join(tickets, ["block", "place"])
+        .join(tickets.hint("merge"), ["block", "place"])  # one ticket per row, too many to broadcast
         .withColumn("slot", F.row_number().over(in_range) - 1 + range_start(F.col("target")))
     )
     kept = [F.col("row").getField(c).alias(c) for c in rows.columns if c.lower() not in ("shard", "slot")]

@@ -11,7 +11,7 @@ from cabflow.llm import alignment
 
 TEXTS = [
     "The river winds past old stone bridges.", "The river winds past old stone bridges.", "river", "", None, " ", "two  blanks\n\nand lines\t",
-    "é 日本語 \U0001f600 naïve", "<|endoftext|> and <s> are plain text", "x" * 700, "1234567890 " * 40, "ﬁ full-width Ａ", "a\x00b", "don't  stop here", "abcabc" * 50,
+    "é 日本語 \U0001f600 naïve", "<|endoftext|> and <s> are plain text", "x" * 700, "abcd" * 3000 + "e", "1234567890 " * 40, "ﬁ full-width Ａ", "a\x00b", "don't  stop here", "abcabc" * 50,
 ]
 
 

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
@@ -9,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cabflow.llm import (
     decontamination,
@@ -59,6 +61,24 @@ def test_shards_are_exact_gapless_and_repeatable(spark, no_docs):
     assert sharding.shuffle_into_shards(no_docs, 3).count() == 0
 
 
+def test_draws_follow_the_hypergeometric_law(spark):
+    n, (total, marked, drawn) = 20_000, (12, 5, 4)
+    numbers = [F.lit(v).cast("long") for v in (total, marked, drawn)]
+    draws = spark.range(n).select(sharding._hypergeometric(*numbers, [F.col("id")]).alias("x")).groupBy("x").count().collect()
+    for x, count in draws:
+        share = math.comb(marked, x) * math.comb(total - marked, drawn - x) / math.comb(total, drawn)
+        assert abs(count - n * share) < 5 * math.sqrt(n * share * (1 - share)), (x, count)
+    assert sum(count for _, count in draws) == n
+
+
+def test_every_row_reaches_every_place_equally_often(spark):
+    places = Counter()
+    for seed in range(60):
+        got = sharding.shuffle_into_shards(spark.range(5), 2, seed=seed).collect()
+        places.update((r.id, r.shard, r.slot) for r in got)
+    assert len(places) == 25 and max(places.values()) < 12 + 5 * math.sqrt(12)
+
+
 def test_template_lines_are_removed_and_depleted_documents_rejected(spark, no_docs):
     rng = random.Random(1)
     menu = "Home Products About Contact"
