@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cabflow.llm.staging import staged
 
 SLICE_BYTES = 1 << 21  # texts encoded at once
-PART_PAIRS = 2_000_000  # pairs of documents after which a part closes
+PART_PAIRS = 1_000_000  # pairs of documents after which a part closes
 LONG_GROUP = 4096  # links of a group above which equal tokens are first counted
 IDS = 1 << 20  # a pair of ids (a, b) is the number a * IDS + b
 # how byte-level vocabularies cut a text into words before they merge bytes

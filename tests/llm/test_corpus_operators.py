@@ -71,12 +71,12 @@ def test_draws_follow_the_hypergeometric_law(spark):
     assert sum(count for _, count in draws) == n
 
 
-def test_every_row_reaches_every_place_equally_often(spark):
-    places = Counter()
-    for seed in range(60):
-        got = sharding.shuffle_into_shards(spark.range(5), 2, seed=seed).collect()
-        places.update((r.id, r.shard, r.slot) for r in got)
-    assert len(places) == 25 and max(places.values()) < 12 + 5 * math.sqrt(12)
+def test_neighbours_are_spread_over_all_shards(spark):
+    got = sharding.shuffle_into_shards(spark.range(6000), 6).toPandas()
+    for place in (got["shard"], got["slot"] // 167):  # 6 shards of 1,000 rows, 6 stretches of each shard
+        seen = got.groupby([got["id"] // 1000, place]).size()
+        expected = 6000 / 36
+        assert len(seen) == 36 and ((seen - expected) ** 2 / expected).sum() < 65  # 25 degrees of freedom
 
 
 def test_template_lines_are_removed_and_depleted_documents_rejected(spark, no_docs):
