@@ -73,20 +73,29 @@ def ingest_monthly_files(spark: SparkSession, folder: str, lake: Lakehouse) -> d
     Such files hold the trip columns only. A file with other columns or types, or without rows, is
     refused and leaves its month as it was. Returns the rows loaded by month, None for a refused file.
     """
-    declared = T.StructType([f for f in RAW_TRIP_SCHEMA.fields if f.name != SOURCE_MONTH])
     loaded: dict[str, int | None] = {}
-    for path in matching_paths(spark, f"{folder.rstrip('/')}/yellow_tripdata_????-??.parquet"):
-        ym = YearMonth.parse(path.removesuffix(".parquet")[-7:])
+    for path in matching_paths(spark, monthly_file(folder, "????-??")):
+        ym = path.removesuffix(".parquet")[-7:]
         try:
-            require_schema(declared, raw_file_schema(spark, path), path, allow_extra=False)
-            raw = spark.read.schema(declared).parquet(path).withColumn(SOURCE_MONTH, F.lit(str(ym)))
-            loaded[str(ym)] = _load_bronze(raw, lake, ym)
+            loaded[ym] = ingest_monthly_file(spark, path, lake, ym)
         except (SchemaMismatch, GateError) as refused:
             log.warning("%s refused: %s", path, refused)
-            loaded[str(ym)] = None
+            loaded[ym] = None
     return loaded
 
 
+def monthly_file(folder: str, month: str) -> str:
+    return f"{folder.rstrip('/')}/yellow_tripdata_{month}.parquet"
+
+
+def ingest_monthly_file(spark: SparkSession, path: str, lake: Lakehouse, month: str | YearMonth) -> int:
+    """Load one published file, which has no month column, into bronze under the given month."""
+    declared = T.StructType([f for f in RAW_TRIP_SCHEMA.fields if f.name != SOURCE_MONTH])
+    require_schema(declared, raw_file_schema(spark, path), path, allow_extra=False)
+    raw = spark.read.schema(declared).parquet(path).withColumn(SOURCE_MONTH, F.lit(str(_ym(month))))
+    return _load_bronze(raw, lake, _ym(month))
+
+
 def read_bronze_month(spark: SparkSession, lake: Lakehouse, month: str | YearMonth) -> DataFrame:
     """Bronze rows of one source month (only that month's folder is read)."""
     return read_layer(spark, lake.bronze).where(F.col(SOURCE_MONTH) == F.lit(str(_ym(month))))

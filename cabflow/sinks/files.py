@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cabflow.model import PICKUP_DATE, SOURCE_MONTH, YearMonth
 from cabflow.sinks.fs import path_exists
+from cabflow.versions import write_version
 
 STREAM_LOG = "_spark_metadata"
 
@@ -42,24 +43,17 @@ def write_date_partitions(df: DataFrame, path: str, partition_cols: tuple[str, .
     )
 
 
-def month_folder(root: str, month: str | YearMonth, column: str = SOURCE_MONTH) -> str:
-    """Folder of one month's partition under a layer root."""
-    ym = str(month if isinstance(month, YearMonth) else YearMonth.parse(month))
-    return f"{root.rstrip('/')}/{column}={ym}"
-
-
 def replace_month_folder(df: DataFrame, root: str, month: str | YearMonth, column: str = SOURCE_MONTH,
                          partition_cols: tuple[str, ...] = (PICKUP_DATE,)) -> None:
-    """Replace one month's whole partition folder, dated sub-partitions included.
+    """Replace one month of a layer by a new version, dated sub-partitions included.
 
-    Days the month no longer has disappear with the folder; other months are not
-    touched. `df` must hold only that month (its month column is dropped, the folder
-    name carries it).
+    Readers see the old month until the new one is complete, also when the write fails.
+    Days the month no longer has disappear; other months are not touched. `df` must hold
+    only that month (its month column is dropped, the folder name carries it).
     """
     refuse_streaming_folder(df, root)
-    target = month_folder(root, month, column)
-    out = df.drop(column) if column in df.columns else df
-    out.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(target)
+    ym = str(month if isinstance(month, YearMonth) else YearMonth.parse(month))
+    write_version(df, root, column, ym, partition_cols)
 
 
 def write_month_partition(df: DataFrame, path: str, month: str | YearMonth, column: str = "year_month") -> None:

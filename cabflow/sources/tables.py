@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from cabflow.model import LAYER_SCHEMA, RAW_TRIP_SCHEMA, SOURCE_MONTH, ZONE_SCHEMA, YearMonth
 from cabflow.operators.cleaning import month_predicate
 from cabflow.operators.schema_check import require_schema
+from cabflow.versions import current_folders
 
 
 def raw_file_schema(spark: SparkSession, path: str):
@@ -42,10 +43,14 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType = LAYER_SCHE
     """A date-partitioned trip layer with its partition columns recovered.
 
     The schema names the partition columns' types, so '2026-01' stays a month string
-    and the null-date folder gives a null date. Works on batch folders and on the
-    output folder of a streaming file sink (read through its commit log).
+    and the null-date folder gives a null date. Of a layer whose months are versioned,
+    the current version of each is read. Works on batch folders and on the output folder
+    of a streaming file sink (read through its commit log).
     """
-    return spark.read.schema(schema).parquet(path)
+    folders = current_folders(spark, path, SOURCE_MONTH)
+    if folders is None:
+        return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
 
 
 def read_silver_month(spark: SparkSession, path: str, month: str | YearMonth) -> DataFrame:

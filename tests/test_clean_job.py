@@ -4,15 +4,21 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cabflow.model import LAYER_SCHEMA
 from cabflow.operators.gates import DropRateError, GateError
 from cabflow.plans import batch_jobs
 from cabflow.plans.layout import Lakehouse
 from cabflow.sinks.files import replace_month_folder
 from cabflow.sources.tables import read_layer
+from cabflow.versions import restore_version
 
 from .trips import trip, trip_frame
 
+REJECTED = T.StructType([*LAYER_SCHEMA.fields, T.StructField("reason", T.StringType())])
+
 
 def _bronze(spark, root: str, rows: list[dict]) -> Lakehouse:
     lake = Lakehouse(root)
@@ -36,7 +42,7 @@ def test_clean_counts_copies_before_dedup(spark, workdir):
     silver = read_layer(spark, lake.silver)
     assert silver.count() == 40
     assert silver.select("PULocationID").distinct().count() == 40
-    assert [r.reason for r in spark.read.parquet(lake.quarantine).collect()] == ["distance"]
+    assert [r.reason for r in read_layer(spark, lake.quarantine, REJECTED).collect()] == ["distance"]
     again = batch_jobs.clean_month(spark, lake, "2026-01")
     assert again == res
     assert read_layer(spark, lake.silver).count() == 40
@@ -81,3 +87,24 @@ def test_a_new_delivery_replaces_the_whole_month(spark, workdir):
     replace_month_folder(trip_frame(spark, [second]), lake.bronze, "2026-01")
     batch_jobs.clean_month(spark, lake, "2026-01")
     assert [r.PULocationID for r in read_layer(spark, lake.silver).collect()] == [2]
+
+
+def test_readers_see_whole_months_only(spark, workdir):
+    lake = _bronze(spark, workdir, [trip(PULocationID=1), trip(PULocationID=2, tpep_pickup_datetime=dt.datetime(2026, 1, 6, 8))])
+    other = trip(PULocationID=9, source_month="2026-02")
+    replace_month_folder(trip_frame(spark, [other]), lake.bronze, "2026-02")
+
+    def zones():
+        return sorted(r.PULocationID for r in read_layer(spark, lake.bronze).collect())
+
+    corrected = trip_frame(spark, [trip(PULocationID=3)])
+    broken = corrected.withColumn("VendorID", F.when(F.col("PULocationID") == 3, F.raise_error(F.lit("disk full")).cast("int")))
+    with pytest.raises(Exception, match="disk full"):
+        replace_month_folder(broken, lake.bronze, "2026-01")
+    assert zones() == [1, 2, 9]
+    replace_month_folder(corrected, lake.bronze, "2026-01")
+    assert zones() == [3, 9]
+    restore_version(spark, lake.bronze, "2026-01")
+    assert zones() == [1, 2, 9]
+    with pytest.raises(ValueError):
+        restore_version(spark, lake.bronze, "2026-02")
