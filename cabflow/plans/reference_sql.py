@@ -277,6 +277,22 @@ SERVING = {"daily_summary": "daily_summary", "hourly_summary": "hourly_summary",
            "location_summary": "pickup_location_summary", "borough_summary": "borough_summary"}
 
 
+def _database_columns(*own: str) -> str:
+    """A serving table's columns among those of all four, the others null."""
+    types = {"pickup_date": "DATE", "pickup_hour": "INTEGER", "PULocationID": "INTEGER", "pickup_zone_name": "VARCHAR",
+             "pickup_borough": "VARCHAR", "Borough": "VARCHAR", "trip_count": "BIGINT", "total_revenue": "DOUBLE",
+             "avg_fare": "DOUBLE", "avg_tip": "DOUBLE", "avg_total": "DOUBLE"}
+    return ", ".join(f"{c} AS {c}" if c in own else f"CAST(NULL AS {t}) AS {c}" for c, t in types.items())
+
+
+DATABASE_COLUMNS = {
+    "daily_summary": _database_columns("pickup_date", "trip_count", "total_revenue", "avg_fare"),
+    "hourly_summary": _database_columns("pickup_hour", "trip_count", "avg_fare", "avg_tip"),
+    "location_summary": _database_columns("PULocationID", "pickup_zone_name", "pickup_borough", "trip_count", "avg_fare", "avg_tip"),
+    "borough_summary": _database_columns("Borough", "trip_count", "avg_fare", "avg_total"),
+}
+
+
 def _summary(table: str, month: str) -> str:
     return {"daily_summary": daily, "hourly_summary": hourly, "location_summary": location,
             "borough_summary": borough}[table](month)
@@ -439,6 +455,16 @@ def reference_sql() -> dict[str, str]:
         "net_flow_batch": net_flow(RECORD_EVENTS),
         "stream_late_data": late_net_flow(HOUR_BATCH),
         "stream_net_flow_resume": late_net_flow(MEDIAN_BATCH),
+        "job_stream_live_flow": (
+            "SELECT f.window_start, f.window_end, f.zone_id, z.Zone AS zone_name, z.Borough AS borough, f.taxi_net_flow "
+            f"FROM ({late_net_flow(MEDIAN_BATCH)}) f LEFT JOIN {ZONES} z ON f.zone_id = z.LocationID"),
+        "job_compact_flow_store": (
+            f"SELECT l.*, c.update_count, CAST(timezone('UTC', l.window_start) AS DATE) AS window_date FROM ({LATEST}) l JOIN "
+            f"(SELECT window_start, zone_id, COUNT(*) AS update_count FROM ({UPDATE_TIMES}) WHERE window_end IS NOT NULL GROUP BY ALL) c "
+            "ON l.window_start = c.window_start AND l.zone_id IS NOT DISTINCT FROM c.zone_id"),
+        "job_publish_database": _union(
+            f"SELECT '{SERVING[t]}' AS table_name, year_month, {columns} FROM ({_summary(t, m)})"
+            for t, columns in DATABASE_COLUMNS.items() for m in MONTHS),
         "stream_message_source": ("SELECT topic, msg_partition, msg_offset, msg_time, decode(key) AS key, "
                                   "decode(value) AS value FROM trip_messages"),
         "stream_flow_source": UPDATE_FIELDS,

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from cabflow.model import LAYER_SCHEMA, RAW_TRIP_SCHEMA, SOURCE_MONTH, ZONE_SCHEMA, YearMonth
 from cabflow.operators.cleaning import month_predicate
 from cabflow.operators.schema_check import require_schema
-from cabflow.versions import current_folders
+from cabflow.versions import read_current
 
 
 def raw_file_schema(spark: SparkSession, path: str):
@@ -47,10 +47,7 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType = LAYER_SCHE
     the current version of each is read. Works on batch folders and on the output folder
     of a streaming file sink (read through its commit log).
     """
-    folders = current_folders(spark, path, SOURCE_MONTH)
-    if folders is None:
-        return spark.read.schema(schema).parquet(path)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
+    return read_current(spark, path, SOURCE_MONTH, schema)
 
 
 def read_silver_month(spark: SparkSession, path: str, month: str | YearMonth) -> DataFrame:
