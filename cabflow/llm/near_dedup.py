@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cabflow.llm.components import connected_components
+from cabflow.llm.membership import likely_members, without_members
 from cabflow.llm.shingles import STEP, WordHashes, mixed, shingle_hashes, word_hashes
 from cabflow.llm.staging import staged
 
@@ -130,7 +131,8 @@ def _loose_clusters(sketches: DataFrame, rule: NearDuplicates) -> DataFrame:
     alike = F.pandas_udf(_agreement, "double")
     bands = sketches.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    led = bands.join(staged(shared.select("band", "leader"), "near-shared"), "band").select(
+    shared = staged(shared.select("band", "leader"), "near-shared")
+    led = likely_members(bands, "band", shared.select("band")).join(shared, "band").select(
         "band", "id", F.col("id").alias("cluster"), "leader", F.col("leader").alias("led_by"))
     clusters, before, turn = None, None, 0
     while True:
@@ -245,7 +247,7 @@ def _confirmed_groups(texts: DataFrame, clusters: DataFrame, rule: NearDuplicate
         F.col("node").alias("id"), "component", "blocks",
         F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
         (F.pmod(F.xxhash64("node", F.lit(1)), "members") < 16).alias("visits"))
-    members = staged(texts.join(placed, "id"), "near-members")
+    members = staged(likely_members(texts, "id", clusters.select("node")).join(placed, "id"), "near-members")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     rows = members.withColumn("block", F.explode(F.when(F.col("visits"), everywhere).otherwise(F.array("block"))))
     links = staged(_links(rows, ["component", "block"], rule), "near-links")
@@ -275,7 +277,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).where("id IS NOT NULL")
     sketches = staged(_sketches(rows, rule), "near-sketches")
     firsts = staged(sketches.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("first")), "near-firsts")
-    unique = sketches.join(firsts.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    copies = staged(sketches.select("id", "content").join(firsts, "content").where("id <> first").select("id"), "near-copies")
+    unique = without_members(sketches.where("content IS NOT NULL"), "id", copies)
 
     clusters = _loose_clusters(unique, rule)
     groups = _confirmed_groups(rows, clusters, rule)
