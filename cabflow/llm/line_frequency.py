@@ -121,15 +121,16 @@ def judge_lines(docs: DataFrame, text: str = "text", host: str = "source", key:
 
 def remove_template_lines(docs: DataFrame, text: str = "text", host: str = "source", key: str = "doc_id",
                           limits: LineLimits = LineLimits()) -> DataFrame:
-    """The documents that are not depleted, with template lines cut out of their texts."""
-    verdict = judge_lines(docs, text, host, key, limits).select(F.col(key).alias("_key"), "template_keys", "depleted")
+    """The documents that are not depleted, with template lines cut out of their texts. Other columns stay as they are."""
+    verdict = judge_lines(docs, text, host, key, limits).select(
+        F.col(key).alias("_judged_key"), F.col("template_keys").alias("_judged_lines"), F.col("depleted").alias("_judged_depleted"))
 
     def normal(line: Column) -> Column:
         return F.trim(F.lower(F.regexp_replace(line, r"[^\p{L}\n]+", " ")))
 
     host_key = F.xxhash64(F.lit("host"), host)
     stays = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(
-        F.array_contains("template_keys", F.xxhash64(host_key, normal(line))), F.lit(False)))
-    joined = docs.join(verdict, F.col(key).eqNullSafe(F.col("_key"))).where(~F.col("depleted"))
-    cleaned = F.when(F.col("template_keys").isNull(), F.col(text)).otherwise(F.array_join(stays, "\n"))
+        F.array_contains("_judged_lines", F.xxhash64(host_key, normal(line))), F.lit(False)))
+    joined = docs.join(verdict, F.col(key).eqNullSafe(F.col("_judged_key"))).where(~F.col("_judged_depleted"))
+    cleaned = F.when(F.col("_judged_lines").isNull(), F.col(text)).otherwise(F.array_join(stays, "\n"))
     return joined.withColumn(text, cleaned).select(*docs.columns)

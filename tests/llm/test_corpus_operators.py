@@ -88,6 +88,8 @@ def test_template_lines_are_removed_and_depleted_documents_rejected(spark, no_do
     assert [i for i, r in judged.items() if r.depleted] == [30]
     cleaned = {r.doc_id: r.text for r in line_frequency.remove_template_lines(docs).collect()}
     assert sorted(cleaned) == [*range(30), 31] and not any(menu in t for t in cleaned.values() if t)
+    clashing = line_frequency.remove_template_lines(docs.withColumn("depleted", F.lit("mine")).withColumn("template_keys", F.lit(1)))
+    assert {r.depleted for r in clashing.collect()} == {"mine"}
     assert line_frequency.judge_lines(no_docs).count() == 0
 
 
