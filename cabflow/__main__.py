@@ -5,11 +5,15 @@
     python -m cabflow aggregate --lake LAKE --zones ZONES --year-month 2026-01
     python -m cabflow publish   --lake LAKE --year-month 2026-01
     python -m cabflow backfill  --raw RAW --zones ZONES --lake LAKE --first 2026-01 --last 2026-03
+    python -m cabflow resume    --raw FOLDER --zones ZONES --lake LAKE --first 2026-01 --last 2026-03
+    python -m cabflow stream    --raw TOPIC --lake LAKE
     python -m cabflow profile   --lake LAKE
 
 RAW is the trip-record Parquet data set (with its source_month column), ZONES the zone
 dimension as Parquet or CSV, LAKE the root folder of the bronze, silver, gold and
-serving layers on shared storage. Run it through spark-submit on a cluster; a failed
+serving layers on shared storage. FOLDER holds published monthly files: `resume` does the stages that
+earlier runs left open. TOPIC matches the landed files of the trip topic: `stream` runs until it is
+stopped or a stream fails. Run it through spark-submit on a cluster; a failed
 gate exits with status 2 and leaves the layer it guards unchanged.
 """
 
@@ -22,8 +26,11 @@ import sys
 from cabflow.config import build_session
 from cabflow.operators.gates import GateError
 from cabflow.plans import batch_jobs
+from cabflow.plans.backfill_journal import read_journal, resume_backfill
 from cabflow.plans.layout import Lakehouse
 from cabflow.sources.tables import read_zone_csv, read_zones
+from cabflow.sources.topics import read_topic_stream
+from cabflow.streaming.live_flow import run_live_flow
 
 
 def _zones(spark, path: str):
@@ -32,7 +39,7 @@ def _zones(spark, path: str):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cabflow", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=["ingest", "clean", "aggregate", "publish", "backfill", "profile"])
+    parser.add_argument("job", choices=["ingest", "clean", "aggregate", "publish", "backfill", "resume", "stream", "profile"])
     parser.add_argument("--lake", required=True)
     parser.add_argument("--raw")
     parser.add_argument("--zones")
@@ -56,6 +63,12 @@ def main(argv: list[str] | None = None) -> int:
             result = batch_jobs.publish_month(spark, lake, args.year_month)
         elif args.job == "backfill":
             result = batch_jobs.backfill_months(spark, args.raw, args.zones, lake, args.first, args.last)
+        elif args.job == "resume":
+            run = resume_backfill(spark, args.raw, args.zones, lake, args.first, args.last)
+            result = [r.asDict() for r in read_journal(spark, lake).where(f"run_no = {run}").collect()]
+        elif args.job == "stream":
+            run_live_flow(spark, read_topic_stream(spark, args.raw), lake)
+            result = {}
         else:
             result = batch_jobs.profile_bronze(spark, lake).first().asDict()
     except GateError as exc:

@@ -21,8 +21,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents below the toxicity threshold of their language, by a classifier fitted on the labels."""
     model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels"))
-    scored = docs.withColumn("_score", toxicity.toxicity_score(F.col("text"), model))
-    return scored.where(~toxicity.is_toxic(F.col("_score"), F.col("lang"), model)).select(*docs.columns)
+    score = "_score_" + "_".join(docs.columns)  # a name that no column has
+    scored = docs.withColumn(score, toxicity.toxicity_score(F.col("text"), model))
+    return scored.where(~toxicity.is_toxic(F.col(score), F.col("lang"), model)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
