@@ -11,7 +11,7 @@ from cabflow.model import TRIP_WIRE_SCHEMA
 from cabflow.operators.messages import COUNT_COLUMNS, TIME_COLUMNS, computed, field_type, is_object_text, json_value
 
 
-def _field_fault(value: Column, field: T.StructField) -> Column:
+def field_fault(value: Column, field: T.StructField) -> Column:
     """The fault of one top-level field of a message, null if it has none."""
     kind, path = field_type(value, field.name), F.lit(f"$.{field.name}")
     whole = isinstance(field.dataType, T.IntegralType)
@@ -45,7 +45,7 @@ def message_faults(messages: DataFrame, keep: list[str]) -> DataFrame:
         return F.struct(reason.alias("reason"), F.lit(field).cast("string").alias("field_name"))
 
     whole = F.when(present & value.isNull(), "not_json").when(present & ~is_object, "not_object")
-    fields = [fault(F.when(is_object, _field_fault(value, f)), f.name) for f in TRIP_WIRE_SCHEMA.fields]
+    fields = [fault(F.when(is_object, field_fault(value, f)), f.name) for f in TRIP_WIRE_SCHEMA.fields]
     return read.select(*keep, F.inline(F.array(fault(whole), *fields))).where("reason IS NOT NULL")
 
 

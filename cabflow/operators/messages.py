@@ -259,18 +259,19 @@ def decode_flow_fields(messages: DataFrame, value_col: str = "value", keep: list
 
 # --- net-flow update messages ---------------------------------------------------------
 
-def decode_flow_updates(messages: DataFrame, value_col: str = "value") -> DataFrame:
+def decode_flow_updates(messages: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Typed fields of each update whose value is a JSON object; window times stay text.
 
     Broken or truncated JSON and non-object values are skipped. A field absent or not
     an integer is null.
     """
+    keep = MESSAGE_KEYS if keep is None else keep
     raw = _text(value_col)
     parsed = F.from_json(raw, FLOW_UPDATE_WIRE_SCHEMA, {"mode": "PERMISSIVE"})
     kept = messages.where(json_value(raw).isNotNull() & is_object_text(raw))
-    staged = kept.select("msg_partition", "msg_offset", parsed.alias("_u"))
+    staged = kept.select(*keep, parsed.alias("_u"))
     return staged.select(
-        "msg_partition", "msg_offset", *[F.col(f"_u.{f.name}").alias(f.name) for f in FLOW_UPDATE_WIRE_SCHEMA.fields]
+        *keep, *[F.col(f"_u.{f.name}").alias(f.name) for f in FLOW_UPDATE_WIRE_SCHEMA.fields]
     )
 
 

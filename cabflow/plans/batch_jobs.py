@@ -24,6 +24,7 @@ from cabflow.operators.cleaning import (
     first_failed_rule,
 )
 from cabflow.operators.gates import DropRateError, GateError, check_drop_rate, check_non_empty, count_rows
+from cabflow.operators.layouts import require_fitting_values, to_declared_layout
 from cabflow.operators.profile import profile_layer
 from cabflow.operators.schema_check import SchemaMismatch, require_schema
 from cabflow.operators.summaries import summaries_from_parts, summary_parts
@@ -67,17 +68,18 @@ def _load_bronze(raw: DataFrame, lake: Lakehouse, ym: YearMonth) -> int:
     return n
 
 
-def ingest_monthly_files(spark: SparkSession, folder: str, lake: Lakehouse) -> dict[str, int | None]:
+def ingest_monthly_files(spark: SparkSession, folder: str, lake: Lakehouse, older_layouts: bool = False) -> dict[str, int | None]:
     """Load every `yellow_tripdata_<YYYY-MM>.parquet` of a folder into bronze under the month in its name.
 
     Such files hold the trip columns only. A file with other columns or types, or without rows, is
-    refused and leaves its month as it was. Returns the rows loaded by month, None for a refused file.
+    refused and leaves its month as it was. With `older_layouts`, files in the layout of earlier years are
+    brought to today's, unless a value does not fit. Returns the rows loaded by month, None for a refused file.
     """
     loaded: dict[str, int | None] = {}
     for path in matching_paths(spark, monthly_file(folder, "????-??")):
         ym = path.removesuffix(".parquet")[-7:]
         try:
-            loaded[ym] = ingest_monthly_file(spark, path, lake, ym)
+            loaded[ym] = ingest_monthly_file(spark, path, lake, ym, older_layouts)
         except (SchemaMismatch, GateError) as refused:
             log.warning("%s refused: %s", path, refused)
             loaded[ym] = None
@@ -88,12 +90,17 @@ def monthly_file(folder: str, month: str) -> str:
     return f"{folder.rstrip('/')}/yellow_tripdata_{month}.parquet"
 
 
-def ingest_monthly_file(spark: SparkSession, path: str, lake: Lakehouse, month: str | YearMonth) -> int:
+def ingest_monthly_file(spark: SparkSession, path: str, lake: Lakehouse, month: str | YearMonth, older_layouts: bool = False) -> int:
     """Load one published file, which has no month column, into bronze under the given month."""
-    declared = T.StructType([f for f in RAW_TRIP_SCHEMA.fields if f.name != SOURCE_MONTH])
-    require_schema(declared, raw_file_schema(spark, path), path, allow_extra=False)
-    raw = spark.read.schema(declared).parquet(path).withColumn(SOURCE_MONTH, F.lit(str(_ym(month))))
-    return _load_bronze(raw, lake, _ym(month))
+    declared, found = T.StructType([f for f in RAW_TRIP_SCHEMA.fields if f.name != SOURCE_MONTH]), raw_file_schema(spark, path)
+    if older_layouts:
+        rows = spark.read.schema(found).parquet(path)
+        require_fitting_values(rows, declared, path)
+        rows = to_declared_layout(rows, declared)
+    else:
+        require_schema(declared, found, path, allow_extra=False)
+        rows = spark.read.schema(declared).parquet(path)
+    return _load_bronze(rows.withColumn(SOURCE_MONTH, F.lit(str(_ym(month)))), lake, _ym(month))
 
 
 def read_bronze_month(spark: SparkSession, lake: Lakehouse, month: str | YearMonth) -> DataFrame:

@@ -16,9 +16,10 @@ from cabflow.model import STREAM_LAYER_SCHEMA
 from cabflow.operators.profile import profile_layer
 from cabflow.plans.layout import Lakehouse, TripTables
 from cabflow.sinks.files import StreamingFolderError, refuse_streaming_folder
+from cabflow.sinks.fs import path_exists
 from cabflow.sources.tables import read_layer, read_zones
 from cabflow.sources.topics import read_topic_stream, topic_text_stream
-from cabflow.streaming import ingest, materialize, net_flow
+from cabflow.streaming import alerts, clean, ingest, materialize, net_flow, recovery
 from cabflow.streaming.runner import AVAILABLE_NOW, finish, with_trigger
 
 
@@ -45,7 +46,15 @@ def run_trip_ingest(spark: SparkSession, messages: DataFrame, lake: Lakehouse) -
 
 
 def read_stream_bronze(spark: SparkSession, lake: Lakehouse) -> DataFrame:
-    return read_layer(spark, lake.stream("bronze"), STREAM_LAYER_SCHEMA)
+    """Trips landed from the topic and, once there are any, those recovered from dead letters."""
+    landed = read_layer(spark, lake.stream("bronze"), STREAM_LAYER_SCHEMA)
+    if not path_exists(spark, lake.stream("bronze_recovered")):
+        return landed
+    return landed.unionByName(read_recovered(spark, lake))
+
+
+def read_recovered(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    return read_layer(spark, lake.stream("bronze_recovered"), STREAM_LAYER_SCHEMA)
 
 
 def read_dead_letters(spark: SparkSession, lake: Lakehouse) -> DataFrame:
@@ -68,6 +77,33 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dead_letters(spark, _ingested(spark, data_dir))
 
 
+def run_recovery(spark: SparkSession, lake: Lakehouse) -> None:
+    """Try all dead letters that no earlier run has tried."""
+    finish(recovery.start_recovery(spark, lake.stream("dead_letters"), lake.stream("bronze_recovered"), lake.stream("dead_letters_remaining"),
+                                   lake.checkpoint("recovery"), AVAILABLE_NOW))
+
+
+def job_recover_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that the repair of dead letters adds to streaming bronze; a second run finds nothing left to try."""
+    lake = _ingested(spark, data_dir)
+    for _ in range(2):
+        run_recovery(spark, lake)
+    return read_recovered(spark, lake)
+
+
+def run_clean_stream(spark: SparkSession, lake: Lakehouse) -> None:
+    """Clean what has landed in streaming bronze since the last run."""
+    finish([clean.start_clean_stream(spark, lake.stream("bronze"), lake.stream("silver"), lake.stream("quarantine"),
+                                     lake.checkpoint("clean"), AVAILABLE_NOW)])
+
+
+def job_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed silver after the trip topic has been consumed and cleaned."""
+    lake = _ingested(spark, data_dir)
+    run_clean_stream(spark, lake)
+    return clean.read_clean_layer(spark, lake.stream("silver")).select(*STREAM_LAYER_SCHEMA.fieldNames())
+
+
 def profile_stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile of streaming bronze: date spread and missing values."""
     return profile_layer(job_stream_ingest(spark, data_dir))
@@ -147,6 +183,18 @@ def job_stream_flow_materialize(spark: SparkSession, data_dir: str) -> DataFrame
     return materialize.current_flow_named(spark, lake.stream("zone_net_flow"), zones)
 
 
+def run_shortage_alerts(messages: DataFrame, lake: Lakehouse) -> None:
+    finish([alerts.start_shortage_alerts(messages, lake.stream("alerts"), lake.stream("alert_state"), lake.checkpoint("alerts"),
+                                         AVAILABLE_NOW)])
+
+
+def job_stream_shortage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert about a zone that runs short of cars or has recovered, from the net-flow updates."""
+    lake = _lake(spark)
+    run_shortage_alerts(flow_topic(spark, data_dir), lake)
+    return alerts.read_alerts(spark, lake.stream("alerts"))
+
+
 def stream_flow_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded update fields of the flow topic, as consumed by a stream."""
     from cabflow.operators.messages import decode_flow_updates
