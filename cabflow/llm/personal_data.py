@@ -1,9 +1,10 @@
 """Personal data in texts: exact patterns, and identifiers learned from the contexts those appear in.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form. They are seeds: the
-word before a seed together with the seed's shape is a lexical pattern. A pattern is as trustworthy as the
-things it finds, and a thing as the patterns that find it; a few rounds over the graph of both settle
-the scores. Patterns that prove themselves then mark identifiers that no exact form describes.
+word before a seed together with the seed's make (letters, or about how many digits) is a lexical pattern. A
+pattern is as trustworthy as the things it finds, and a thing as the patterns that find it; a few rounds over
+the graph of both settle the scores. Patterns that prove themselves then mark identifiers that no exact form
+describes, such as an address written with "(at)" or a local phone number.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ EMAIL = rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]+{JOINT}[A-Za-z0-9{JOINT}-]*
 IP = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+"
 CARD = rf"[0-9][0-9{JOINT}]+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IDENTIFIER = r"(?<!\S)(?=[^\s0-9]*[0-9])\S++"
+# Groups of digits joined by blanks, or a word with a digit, an @ or another symbol between letters.
+DIGIT_GROUPS = r"[+(]?[0-9][0-9().+-]*+(?:\x20[(]?[0-9][0-9().+-]*+)*+(?![^\s,;:!?])"
+ODD_WORD = r"(?=[^\s0-9@]*+[0-9@]|\S*?\p{L}[^\p{L}\s'\u2019-]++\p{L})\S*[\p{L}0-9]"
+IDENTIFIER = rf"(?<!\S)(?:{DIGIT_GROUPS}|{ODD_WORD})"
 
 
 @dataclass(frozen=True)
@@ -35,17 +39,29 @@ class Bootstrap:
     rounds: int = 3
 
 
-def _spans(text: Column, pattern: str) -> Column:
-    """Every match as (start, end, value) in code points, from the match lengths and the gaps between."""
-    pieces = F.arrays_zip(F.transform(F.split(text, pattern), F.length).alias("gap"),
+def _last_word(gap: Column) -> Column:
+    return F.lower(F.substring_index(F.rtrim(F.translate(gap, "\n\r\t", "   ")), " ", -1))
+
+
+def _spans(text: Column, pattern: str, with_word_before: bool = False) -> Column:
+    """Every match as (start, end, value, before) in code points, from the match lengths and the gaps between.
+
+    `before` is the last word of the gap in front, empty if a match follows another directly; null unless asked for.
+    """
+    def gap(piece: Column) -> Column:
+        word = _last_word(piece) if with_word_before else F.lit(None).cast("string")
+        return F.struct(F.length(piece).alias("length"), word.alias("word"))
+
+    pieces = F.arrays_zip(F.transform(F.split(text, pattern), gap).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("found"))
 
     def place(state: Column, piece: Column) -> Column:
-        begin = state["at"] + piece["gap"]
+        begin = state["at"] + piece["gap"]["length"]
         end = begin + F.coalesce(F.length(piece["value"]), F.lit(0))
+        span = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"), piece["gap"]["word"].alias("before"))
         return F.struct(end.alias("at"), F.when(piece["value"].isNull(), state["found"]).otherwise(
-            F.array_append(state["found"], F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value")))).alias("found"))
+            F.array_append(state["found"], span)).alias("found"))
 
     return F.aggregate(pieces, start, place, lambda s: s["found"])
 
@@ -87,17 +103,16 @@ def _base_spans(body: str) -> Column:
 
 
 def _sightings(body: str) -> Column:
-    """Words with a digit and six characters or more, each with its context: the word before and its own shape."""
+    """Words and digit groups that may identify someone, each with its context: the word before and its own make."""
     text = F.col(body)
-    words = F.filter(_spans(text, IDENTIFIER), lambda s: F.length(s["value"]) >= 6)
 
-    def sight(word: Column) -> Column:
-        before = F.rtrim(F.substring(text, F.greatest(word["start"] - 40, F.lit(0)) + 1, F.least(word["start"], F.lit(40))))
-        shape = F.regexp_replace(F.regexp_replace(word["value"], r"\p{L}+", "a"), "[0-9]+", "9")
-        return F.struct(word["start"].alias("start"), word["end"].alias("end"), F.xxhash64(word["value"]).alias("value"),
-                        F.xxhash64(F.lower(F.substring_index(F.translate(before, "\n\t", "  "), " ", -1)), shape).alias("context"))
+    def sight(found: Column) -> Column:
+        digits = F.length(_digits(found["value"]))
+        make = F.when(found["value"].rlike(r"\p{L}"), -1).otherwise(F.ceil(F.log2(digits)).cast("int"))
+        return F.struct(found["start"].alias("start"), found["end"].alias("end"), F.xxhash64(found["value"]).alias("value"),
+                        F.xxhash64(found["before"], make).alias("context"))
 
-    return F.when(text.rlike("[0-9]"), F.transform(words, sight))
+    return F.transform(F.filter(_spans(text, IDENTIFIER, with_word_before=True), lambda s: s["before"] != ""), sight)
 
 
 def _trusted(sightings: DataFrame, rule: Bootstrap) -> DataFrame:

@@ -180,6 +180,16 @@ def test_personal_data_is_found_by_form_and_by_context(spark, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_proven_contexts_find_identifiers_of_another_form(spark):
+    # addresses and numbers made up for this test
+    taught = [f"Please write to user{chr(97 + i)}@mail.example today, or ring +1 (555) 123-45{10 + i}, said well-known people at {i}:30." for i in range(20)]
+    unseen = ["They write to anna(at)mail.example today.", "Now ring 030 123 456, please.", "We write to people and/or ring 7 times at 21:30."]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(taught + unseen)], DOCS)
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert [masked[len(taught) + i] for i in range(3)] == ["They write to [email] today.", "Now ring [phone], please.", unseen[2]]
+    assert all(masked[i].endswith(f"people at {i}:30.") and "@" not in masked[i] and "555" not in masked[i] for i in range(len(taught)))
+
+
 def test_archives_keep_records_inside_pages_apart(spark, tmp_path):
     inner = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 4\r\n\r\nabcd\r\n\r\n"
     pages = [(1, "u", "x" * 50), (2, "u", inner * 3), (3, None, None), (4, "u", "WARC/1.0\r\n" * 4), (5, "u", "x" * 50), (6, "u\r\nX: y", "é")]
