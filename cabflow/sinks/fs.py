@@ -46,6 +46,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def move_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Give a folder another path on the same storage; on file systems its files appear there all at once."""
+    fs, p = _fs_path(spark, path)
+    if not fs.rename(p, _fs_path(spark, to)[1]):
+        raise OSError(f"cannot move {path} to {to}")
+
+
 def content_mark(spark: SparkSession, path: str) -> str | None:
     """Size and newest change of a file or of a data set's files, which differ once it is delivered anew."""
     fs, p = _fs_path(spark, path)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabflow.operators.flow import WATERMARK_DELAY, WINDOW_LENGTH, WINDOW_SLIDE, flow_events, latest_per_key, net_flow
 from cabflow.operators.messages import decode_flow_fields, decode_flow_updates, encode_flow_json, parse_window_times
-from cabflow.streaming.runner import with_trigger
+from cabflow.streaming.runner import state_partitions, with_trigger
 
 BATCH_COLUMN = "batch_id"
 
@@ -44,11 +44,12 @@ def _write_changelog_batch(path: str):
 
 def start_net_flow(messages: DataFrame, checkpoint: str, changelog_path: str | None = None,
                    trigger: dict | None = None, kafka_options: dict | None = None,
-                   **window) -> StreamingQuery:
+                   partitions: int | None = None, **window) -> StreamingQuery:
     """Run net flow in update mode, emitting keyed JSON updates to files or Kafka.
 
-    The number of state partitions is fixed by `spark.sql.shuffle.partitions` when the
-    checkpoint is first created; choose it for the cluster before the first start.
+    The number of state partitions is fixed when the checkpoint is first created: `partitions`, or
+    else `spark.sql.shuffle.partitions`. State holds one row per zone and open window however many trips
+    arrive, and every partition writes a file per micro-batch, so few partitions make short batches.
     """
     updates = net_flow_updates(messages, **window)
     if kafka_options:
@@ -58,7 +59,8 @@ def start_net_flow(messages: DataFrame, checkpoint: str, changelog_path: str | N
             raise ValueError("a changelog folder or Kafka options are required")
         writer = updates.writeStream.foreachBatch(_write_changelog_batch(changelog_path))
     writer = writer.outputMode("update").option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    with state_partitions(messages.sparkSession, partitions):
+        return with_trigger(writer, trigger).start()
 
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:

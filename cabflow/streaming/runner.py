@@ -9,6 +9,10 @@ query resumes where the last committed micro-batch ended.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Interval of a long-running query's micro-batches.
@@ -20,6 +24,18 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     return writer.trigger(**(trigger or DEFAULT_TRIGGER))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Queries first started inside keep their state in `count` partitions (None: as the session's shuffles)."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, str(count or before))
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def finish(queries: list[StreamingQuery]) -> None:
     """Wait until all queries have ended. When one fails, stop the others and raise its error."""
     running = list(queries)
