@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabflow.llm.membership import with_likely_member
 from cabflow.llm.staging import staged
 
 MAGIC = "WARC/1.0\r\n"
@@ -39,13 +40,15 @@ def write_archives(pages: DataFrame, path: str, smallest: int = 0) -> None:
 
     Of pages with equal payloads of at least `smallest` bytes, the one with the largest page_id is
     stored; the others become revisit records that refer to it. A null html is an empty payload.
+    Only pages with copies are shuffled to find the stored one.
     """
     html = F.coalesce("html", F.lit(""))
     sized = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"), html.alias("html"),
                          F.octet_length(html).alias("size"), base32_sha1(html.cast("binary")).alias("digest"))
-    stored = sized.where(F.col("size") >= smallest).groupBy("digest").agg(
-        F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").select("digest", "stored")
-    known = sized.join(stored, "digest", "left")
+    stored = staged(sized.where(F.col("size") >= smallest).groupBy("digest").agg(
+        F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").select("digest", "stored"), "warc-stored")
+    marked = with_likely_member(sized, "digest", stored.select("digest"), "copied")
+    known = marked.where("copied").join(stored, "digest", "left").unionByName(marked.where("NOT copied"), allowMissingColumns=True)
     revisits = (F.col("stored") != F.col("page_id")) & (F.col("size") >= smallest)
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit(GAP))
     parted = known.withColumn("revisits", F.coalesce(revisits, F.lit(False))).withColumn(

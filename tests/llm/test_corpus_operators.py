@@ -202,6 +202,23 @@ def test_archives_keep_records_inside_pages_apart(spark, tmp_path):
         assert got[page].payload_digest == base64.b32encode(hashlib.sha1(body).digest()).decode()
 
 
+def test_only_pages_with_copies_are_joined_to_the_stored_ones(spark, tmp_path, monkeypatch):
+    frame, joined = type(spark.range(1)), []
+    join = frame.join
+
+    def noted(self, other, *how):
+        if "html" in self.columns and "stored" in other.columns:
+            joined.extend(r.page_id for r in self.select("page_id").collect())
+        return join(self, other, *how)
+
+    monkeypatch.setattr(frame, "join", noted)
+    pages = [(i, "u", "copy" if i % 10 == 0 else f"page {i}") for i in range(100)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
+    assert sorted(joined) == list(range(0, 100, 10))
+    kinds = {int(r.record_id[10:-1]): r.record_type for r in warc.read_archives(spark, str(tmp_path / "a")).collect()}
+    assert kinds == {i: "revisit" if i % 10 == 0 and i < 90 else "response" for i in range(100)}
+
+
 def test_benchmark_items_are_found_verbatim_and_nearly_so(spark, odd_docs, no_docs):
     rng = random.Random(4)
     items = [prose(rng, n) for n in (12, 30, 45)]
