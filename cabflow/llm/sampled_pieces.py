@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Generator, Iterable, Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from cabflow.llm.shingles import STEP, mixed
 from cabflow.llm.token_counts import BLANK, split_chunks
 
 TEXT_AT_ONCE = 1_000_000  # characters of texts that share a table of lattices
+PAST_ALL_STEPS = np.iinfo(np.int64).max
+NO_CHARACTER = (1 << 21) - 1  # ends a word
 UNKNOWN = 1e-9  # weight of a character without a piece
 NEXT_EDGE = np.uint64(0xD1342543DE82EF95)
 SCHEMA = "{key} long, draw int, n_pieces int, log_probability double, inclusion double, pieces array<int>, decodes boolean"
@@ -34,15 +37,15 @@ SCHEMA = "{key} long, draw int, n_pieces int, log_probability double, inclusion
 class PieceVocabulary:
     """Pieces by number, found character by character in a prefix tree.
 
-    `step` holds the tree's edges in order, each as parent node times 2^21 plus character; edge i leads
-    to node i + 1, where piece `piece[i]` ends (-1: none). Characters outside the vocabulary are written
+    `step` holds the tree's edges in order, each as parent node times 2^21 plus character, and a last one
+    that no character takes; edge i leads to node i + 1, where piece `piece[i]` ends (-1: none). Characters outside the vocabulary are written
     as one byte piece per UTF-8 byte. Merge vocabularies are sorted by how early a piece was formed, not
     by probability; Zipf's law turns that order into weights.
     """
 
     step: np.ndarray
     piece: np.ndarray
-    texts: list[bytes]
+    texts: pa.LargeBinaryArray
     log_weight: np.ndarray
     first_byte: int
 
@@ -66,10 +69,15 @@ class PieceVocabulary:
                 pieces.append(plain.get(prefix, -1))
             level = {p for _, _, p in found}
         weights = -np.log(np.maximum(np.arange(len(names)) - first - 254.0, 1))
-        return PieceVocabulary(np.array(steps), np.array(pieces), texts, weights, first)
+        return PieceVocabulary(np.array([*steps, PAST_ALL_STEPS]), np.array([*pieces, -1]), pa.array(texts, pa.large_binary()), weights, first)
 
-    def decode(self, pieces: np.ndarray) -> bytes:
-        return b"".join(map(self.texts.__getitem__, pieces.tolist()))[1:]  # less the blank put in front
+    def decode(self, pieces: np.ndarray, starts: np.ndarray) -> list[bytes]:
+        """The texts of many segmentations that follow each other, each without the blank put in front."""
+        found = self.texts.take(pa.array(pieces))
+        _, places, letters = found.buffers()
+        cuts = np.frombuffer(places, np.int64)[found.offset + starts].tolist()
+        joined = letters.to_pybytes() if letters else b""
+        return [joined[a + 1 : b] for a, b in zip(cuts, cuts[1:])]
 
 
 class WordLattices:
@@ -80,48 +88,55 @@ class WordLattices:
     often a random path into a node takes the edge, `running` its sum up to there.
     """
 
-    def __init__(self, vocabulary: PieceVocabulary, words: Iterable[str]):
-        ordered = sorted(words, key=len, reverse=True)
-        sizes = np.array([len(w) + 1 for w in ordered], np.int64)
-        chars = np.frombuffer("".join([BLANK + w for w in ordered]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    def __init__(self, vocabulary: PieceVocabulary, words: list[str]):
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        order = np.argsort(-sizes, kind="stable")
+        ordered, sizes = [words[i] for i in order.tolist()], sizes[order]
         depth = int(sizes[0]) if len(sizes) else 0
         longer = len(sizes) - np.searchsorted(sizes[::-1], np.arange(depth), side="right")  # words that reach a place
         begin = np.concatenate([[0], np.cumsum(longer)])
-        place = np.arange(len(chars)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        word = np.repeat(np.arange(len(sizes)), sizes)
-        code = np.empty_like(chars)
-        code[begin[place] + word] = chars
-        self.last = dict(zip(ordered, (begin[sizes - 1] + np.arange(len(sizes))).tolist()))
+        self.last = np.empty(len(sizes), np.int64)  # the node that ends each word
+        self.last[order] = begin[sizes - 1] + np.arange(len(sizes))
+
+        chars = np.frombuffer("".join([BLANK + w for w in ordered]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        offset = np.arange(len(chars)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        code = np.full(len(chars) + 1, NO_CHARACTER)
+        code[begin[offset] + np.repeat(np.arange(len(sizes)), sizes)] = chars
 
         place = np.repeat(np.arange(depth), longer)
-        node = np.arange(len(code))
-        word = node - begin[place]
-        before = np.where(place > 0, begin[place - 1] + word, -1)
-        state, ends, sources, pieces, lengths = np.zeros(len(code), np.int64), [], [], [], []
-        while len(node):
-            key = state << 21 | code[node]
-            at = np.minimum(np.searchsorted(vocabulary.step, key), len(vocabulary.step) - 1)
-            known = vocabulary.step[at] == key
-            piece = np.where(known, vocabulary.piece[at], -1)
-            if not lengths:  # a character without a piece of its own
-                piece = np.where(piece < 0, -1 - code, piece)
-            taken = (piece >= 0) | (not lengths)
-            ends.append(node[taken])
-            sources.append(before[taken])
-            pieces.append(piece[taken])
-            lengths.append(len(lengths) + 1)
-            place, word, before, state = place[known] + 1, word[known], before[known], at[known] + 1
-            inside = place < sizes[word]
-            place, word, before, state = place[inside], word[inside], before[inside], state[inside]
-            node = begin[place] + word
+        at = np.arange(len(chars))
+        after = at + longer[place]
+        after[at - begin[place] >= np.append(longer[1:], 0)[place]] = len(chars)  # the word ends here
+        before = np.where(place > 0, at - longer[place - 1], -1)
+        state, ends, sources, pieces = np.zeros(len(at), np.int64), [], [], []
+        while len(at):
+            key = state << 21 | code[at]
+            edge = np.searchsorted(vocabulary.step, key)
+            known = np.flatnonzero(vocabulary.step[edge] == key)
+            if ends:
+                at, before, edge = at[known], before[known], edge[known]
+                piece = vocabulary.piece[edge]
+                taken = np.flatnonzero(piece >= 0)
+                ends.append(at[taken])
+                sources.append(before[taken])
+                pieces.append(piece[taken])
+            else:  # here a character without a piece of its own counts as well
+                piece = -1 - code[at]
+                own = vocabulary.piece[edge[known]]
+                piece[known] = np.where(own < 0, piece[known], own)
+                ends.append(at)
+                sources.append(before)
+                pieces.append(piece)
+                at, before, edge = at[known], before[known], edge[known]
+            at, state = after[at], edge + 1
         # the longest piece, most often the likeliest, comes first in its node
         end = np.concatenate(ends[::-1]) if ends else np.zeros(0, np.int64)
         order = np.argsort(end, kind="stable")
         self.node = end[order]
         self.source = np.concatenate(sources[::-1])[order] if ends else end
         self.piece = np.concatenate(pieces[::-1])[order] if ends else end
-        self.first = np.searchsorted(self.node, np.arange(len(code) + 1))
-        self._weigh(np.where(self.piece >= 0, vocabulary.log_weight[self.piece], math.log(UNKNOWN)), begin)
+        self.first = np.searchsorted(self.node, np.arange(len(code)))
+        self._weigh(np.where(self.piece >= 0, vocabulary.log_weight[np.maximum(self.piece, 0)], math.log(UNKNOWN)), begin)
 
     def _weigh(self, log_weight: np.ndarray, begin: np.ndarray) -> None:
         reach = np.zeros(len(self.first))  # log of the summed weights of all paths to a node; the last one is the start
@@ -259,30 +274,51 @@ def _draw_together(lattices: WordLattices, draws: list[Walks]) -> list[tuple[lis
     return results
 
 
-def _in_reading_order(path: Path, piece: np.ndarray, first_byte: int) -> np.ndarray:
-    counts = np.bincount(path.words)
-    stop = np.cumsum(counts)
-    pieces = piece[path.edges[np.repeat(2 * stop - counts - 1, counts) - np.arange(len(path.words))]]
+def _in_reading_order(paths: list[Path], piece: np.ndarray, first_byte: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of many paths that follow each other, and where each path starts, with the end of the last."""
+    counts = [np.bincount(p.words) for p in paths]  # edges by word
+    starts = np.concatenate([[0], np.cumsum([len(p.edges) for p in paths])]).astype(np.int64)
+    if not starts[-1]:
+        return np.zeros(0, np.int32), starts
+    by_word = np.concatenate(counts)
+    stop = np.cumsum(by_word)
+    pieces = piece[np.concatenate([p.edges for p in paths])[np.repeat(2 * stop - by_word - 1, by_word) - np.arange(starts[-1])]]
     pieces = np.where((pieces < 0) & (pieces >= -128), first_byte - 1 - pieces, pieces)
-    if (pieces < 0).any():
-        pieces = np.concatenate([[p] if p >= 0 else first_byte + np.frombuffer(chr(-1 - p).encode("utf-8", "replace"), np.uint8) for p in pieces])
-    return pieces.astype(np.int32)
-
-
-def _encoded(texts: list[str | None], seeds: list[int], vocabulary: PieceVocabulary, k: int) -> list[list[tuple]]:
-    """For each text its draws as (log-probability, inclusion, pieces, whether they decode to the text)."""
+    wide = pieces < 0
+    if wide.any():  # characters that are several bytes
+        written = [chr(-1 - p).encode("utf-8", "replace") for p in pieces[wide].tolist()]
+        sizes = np.ones(len(pieces), np.int64)
+        sizes[wide] = [len(w) for w in written]
+        starts = np.concatenate([[0], np.cumsum(sizes)])[starts]
+        pieces, wide = np.repeat(pieces, sizes), np.repeat(wide, sizes)
+        pieces[wide] = first_byte + np.frombuffer(b"".join(written), np.uint8).astype(np.int64)
+    return pieces.astype(np.int32), starts
+
+
+def _encoded(texts: list[str | None], seeds: list[int], vocabulary: PieceVocabulary, k: int) -> list[pa.Array]:
+    """The draws of all texts as columns: place of the text, then those of SCHEMA after the key."""
     chunks = [split_chunks(t) for t in texts]
-    lattices = WordLattices(vocabulary, dict.fromkeys(chain.from_iterable(chunks)))
-    ends = [np.fromiter(map(lattices.last.__getitem__, c), np.int64, len(c)) for c in chunks]
-    drawn, out = _draw_together(lattices, [Sampler(lattices, e, s).draw(k) for e, s in zip(ends, seeds)]), []
-    for text, (paths, after) in zip(texts, drawn):
-        rows, whole = [], (text or "").encode("utf-8", "replace")
-        for path in paths:
-            pieces = _in_reading_order(path, lattices.piece, vocabulary.first_byte)
-            inclusion = -math.expm1(-math.exp(min(path.log_probability - after, 700.0))) if after > -math.inf else 1.0
-            rows.append((path.log_probability, inclusion, pieces, vocabulary.decode(pieces) == whole))
-        out.append(rows)
-    return out
+    every = np.empty(sum(map(len, chunks)), object)
+    every[:] = list(chain.from_iterable(chunks))
+    numbers, words = pd.factorize(every)
+    lattices = WordLattices(vocabulary, words.tolist())
+    ends = np.split(lattices.last[numbers], np.cumsum([len(c) for c in chunks])[:-1])
+    drawn = _draw_together(lattices, [Sampler(lattices, e, s).draw(k) for e, s in zip(ends, seeds)])
+    paths = [p for own, _ in drawn for p in own]
+    of = np.repeat(np.arange(len(texts)), [len(own) for own, _ in drawn])
+    inclusion = [-math.expm1(-math.exp(min(p.log_probability - after, 700.0))) if after > -math.inf else 1.0
+                 for own, after in drawn for p in own]
+    pieces, starts = _in_reading_order(paths, lattices.piece, vocabulary.first_byte)
+    whole = [(t or "").encode("utf-8", "replace") for t in texts]
+    return [
+        pa.array(of),
+        pa.array([i for own, _ in drawn for i in range(len(own))], pa.int32()),
+        pa.array(np.diff(starts).astype(np.int32)),
+        pa.array([p.log_probability for p in paths], pa.float64()),
+        pa.array(inclusion, pa.float64()),
+        pa.ListArray.from_arrays(starts.astype(np.int32), pieces),
+        pa.array([spelt == whole[i] for spelt, i in zip(vocabulary.decode(pieces, starts), of.tolist())], pa.bool_()),
+    ]
 
 
 def _cut_by_size(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -309,17 +345,7 @@ def sample_pieces(docs: DataFrame, k: int = 2, text: str = "text", key: str = "d
                 rows = batch.slice(start, end - start)
                 keys, texts = rows.column(0), rows.column(1).to_pylist()
                 seeds = [xxh3_64_intdigest(str(i)) for i in keys.to_pylist()]
-                draws = _encoded(texts, seeds, vocabulary, k)
-                flat = [d for own in draws for d in own]
-                sizes = [len(d[2]) for d in flat]
-                yield pa.RecordBatch.from_arrays([
-                    keys.take(pa.array(np.repeat(np.arange(len(draws)), [len(d) for d in draws]))),
-                    pa.array([i for own in draws for i in range(len(own))], pa.int32()),
-                    pa.array(sizes, pa.int32()),
-                    pa.array([d[0] for d in flat], pa.float64()),
-                    pa.array([d[1] for d in flat], pa.float64()),
-                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), np.concatenate([d[2] for d in flat])),
-                    pa.array([d[3] for d in flat], pa.bool_()),
-                ], [f.split()[0] for f in SCHEMA.format(key=key).split(", ")])
+                of, *columns = _encoded(texts, seeds, vocabulary, k)
+                yield pa.RecordBatch.from_arrays([keys.take(of), *columns], [f.split()[0] for f in SCHEMA.format(key=key).split(", ")])
 
     return docs.select(F.col(key).cast("long").alias(key), text).mapInArrow(encode, SCHEMA.format(key=key))

@@ -251,6 +251,20 @@ def test_segmentations_are_distinct_decodable_and_rightly_distributed(spark, odd
         assert abs(n / 6000 - chance) < 5 * (chance * (1 - chance) / 6000) ** 0.5 + 1e-3
 
 
+def test_segmentations_do_not_depend_on_the_texts_beside_them(spark):
+    texts = ["one two two", None, "  \u2603 \U0001f600x\ny ", "", "three \u4e00\u9fa5 one", "a"]  # made up for this test
+    rows = [(i, t) for i, t in enumerate(texts)]
+
+    def drawn(some):
+        found = sampled_pieces.sample_pieces(spark.createDataFrame(some, "doc_id long, text string").coalesce(1), k=3)
+        return sorted(map(tuple, found.collect()))
+
+    together = drawn(rows)
+    assert together == sorted(r for row in rows for r in drawn([row]))
+    assert all(r[-1] and r[2] == len(r[-2]) for r in together)
+    assert {r[0]: r[2] for r in together if not texts[r[0]]} == {1: 0, 3: 0}
+
+
 @pytest.mark.parametrize("most_together", [50_000, 1])
 def test_repeated_stretches_go_everywhere(spark, odd_docs, no_docs, most_together):
     texts = {r.doc_id: (r.text or "").encode() for r in odd_docs.collect()}
