@@ -16,20 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabflow.model import DEFAULT_RULES, GOLD_TABLES, RAW_TRIP_SCHEMA, SOURCE_MONTH, CleaningRules, YearMonth, month_range
-from cabflow.operators.cleaning import (
-    derive_pickup_date,
-    fill_defaults,
-    filter_month,
-    first_failed_rule,
+from cabflow.model import (
+    DEFAULT_RULES,
+    GOLD_TABLES,
+    PICKUP_DATE,
+    PICKUP_TS,
+    RAW_TRIP_SCHEMA,
+    SOURCE_MONTH,
+    CleaningRules,
+    YearMonth,
+    month_range,
 )
+from cabflow.operators.cleaning import clean_trips, derive_pickup_date, filter_month, quarantine_trips
 from cabflow.operators.gates import DropRateError, GateError, check_drop_rate, check_non_empty, count_rows
 from cabflow.operators.layouts import require_fitting_values, to_declared_layout
 from cabflow.operators.profile import profile_layer
 from cabflow.operators.schema_check import SchemaMismatch, require_schema
 from cabflow.operators.summaries import summaries_from_parts, summary_parts
 from cabflow.plans.layout import Lakehouse
-from cabflow.sinks.files import replace_month_folder, write_month_partition
+from cabflow.sinks.files import adopt_month_folder, replace_month_folder, write_month_partition
 from cabflow.sinks.fs import delete_own_path, matching_paths
 from cabflow.sinks.serving import (
     ensure_serving_database,
@@ -123,40 +128,33 @@ def clean_month(spark: SparkSession, lake: Lakehouse, month: str | YearMonth,
                 rules: CleaningRules = DEFAULT_RULES) -> CleanResult:
     """Clean one source month of bronze into silver, behind the drop-rate gate.
 
-    The month's rows (own source month, pickup date in the month) are deduplicated by a
-    group count over all columns, so each distinct row keeps how many copies it had and
-    the month's row count is their sum, with no separate scan of bronze. The rows are
-    filled, tagged with the first rule each fails and written once to a staging table in
-    the shared folder. That write cuts the lineage: one aggregate over the staged rows
-    gives all three gate counts, and only when the gate passes are the kept rows copied
-    into silver and the rejected ones into quarantine. Both replace the whole month, so days
-    that a new delivery no longer holds disappear. A
-    failed gate leaves silver unchanged.
+    Rows to keep (own source month, pickup date in the month, valid) are shuffled once, into ranges
+    of pickup time: copies of a row share a range, so they are removed without another shuffle,
+    and a range covers few days, so each day gets few files. Kept and rejected rows are written to a
+    staging folder; the gate counts them there from file footers. Only when it passes do the
+    staged files move into silver and quarantine, without being written again. Both replace the
+    whole month, so days that a new delivery no longer holds disappear. A failed gate leaves
+    silver unchanged.
     """
     ym = _ym(month)
-    bronze = read_bronze_month(spark, lake, ym)
-    in_month = filter_month(bronze, ym)
-
-    copies = "_copies"
-    distinct = in_month.groupBy(*in_month.columns).agg(F.count(F.lit(1)).alias(copies))
-    filled = distinct.transform(fill_defaults, rules)
-    tagged = filled.withColumn("reason", first_failed_rule(filled, rules))
+    in_month = filter_month(read_bronze_month(spark, lake, ym), ym)
+    month_count = count_rows(in_month)
+    if month_count == 0:
+        raise GateError(f"bronze has no rows for {ym}; nothing to clean")
+    kept = in_month.repartitionByRange(PICKUP_TS).transform(clean_trips, ym, rules)
+    rejected = in_month.transform(quarantine_trips, ym, rules).hint("rebalance", PICKUP_DATE)
     stage = lake.staging(f"clean-{ym}-{uuid.uuid4().hex[:8]}")
-    tagged.write.mode("errorifexists").parquet(stage)
+
+    def write_staged(rows: DataFrame, name: str) -> int:
+        rows.drop(SOURCE_MONTH).write.partitionBy(PICKUP_DATE).parquet(f"{stage}/{name}")
+        return count_rows(spark.read.schema(rows.schema).parquet(f"{stage}/{name}"))
+
     try:
-        staged = spark.read.schema(tagged.schema).parquet(stage)
-        counts = staged.agg(
-            F.coalesce(F.sum(copies), F.lit(0)).cast("long").alias("month_count"),
-            F.count_if(F.col("reason").isNull()).alias("kept"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        ).first()
-        month_count, silver_count, quarantine_count = int(counts[0]), int(counts[1]), int(counts[2])
-        if month_count == 0:
-            raise GateError(f"bronze has no rows for {ym}; nothing to clean")
+        silver_count = write_staged(kept, "kept")
         pct = check_drop_rate(month_count, silver_count, rules.max_drop_pct)
-        rows = staged.drop(copies)
-        replace_month_folder(rows.where(F.col("reason").isNull()).drop("reason"), lake.silver, ym)
-        replace_month_folder(rows.where(F.col("reason").isNotNull()), lake.quarantine, ym)
+        quarantine_count = write_staged(rejected, "rejected")
+        adopt_month_folder(spark, f"{stage}/kept", lake.silver, ym)
+        adopt_month_folder(spark, f"{stage}/rejected", lake.quarantine, ym)
     finally:
         delete_own_path(spark, stage)
     return CleanResult(str(ym), month_count, silver_count, quarantine_count, pct)

@@ -122,7 +122,7 @@ def stream_bronze_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         finish([q])
     bronze = read_stream_bronze(spark, lake)
     try:
-        refuse_streaming_folder(bronze, lake.stream("bronze"))
+        refuse_streaming_folder(spark, lake.stream("bronze"))
     except StreamingFolderError:
         return bronze
     raise RuntimeError("streaming bronze folder has no commit log")

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cabflow.sinks.fs import create_empty_file, file_names, path_exists
+from cabflow.sinks.fs import create_empty_file, file_names, make_folder, move_folder, path_exists
 
 VERSION = "layer_version"
 
@@ -35,6 +35,14 @@ def write_version(df: DataFrame, root: str, column: str, value: str, partition_c
     _switch(df.sparkSession, root, value, version)
 
 
+def adopt_version(spark: SparkSession, written: str, root: str, column: str, value: str) -> None:
+    """Move a folder with one partition's complete rows into the layer as its new version and switch readers to it."""
+    version = uuid.uuid4().hex[:12]
+    make_folder(spark, f"{root.rstrip('/')}/{VERSION}={version}")
+    move_folder(spark, written, _folder(root, column, value, version))
+    _switch(spark, root, value, version)
+
+
 def write_versions(df: DataFrame, root: str, column: str) -> None:
     """Write every partition that `df` has rows of as a new version, in one job, then switch readers to each."""
     version = uuid.uuid4().hex[:12]

@@ -89,6 +89,19 @@ def test_a_new_delivery_replaces_the_whole_month(spark, workdir):
     assert [r.PULocationID for r in read_layer(spark, lake.silver).collect()] == [2]
 
 
+def test_cleaned_rows_are_written_once(spark, workdir, monkeypatch):
+    lake = _bronze(spark, workdir, [trip(PULocationID=z) for z in range(1, 20)] + [trip(fare_amount=-1.0)])
+
+    def write_again(*_):
+        raise AssertionError("the staged rows were written a second time")
+
+    monkeypatch.setattr("cabflow.sinks.files.write_version", write_again)
+    res = batch_jobs.clean_month(spark, lake, "2026-01")
+    assert (res.month_count, res.silver_count, res.quarantine_count) == (20, 19, 1)
+    assert sorted(r.PULocationID for r in read_layer(spark, lake.silver).collect()) == list(range(1, 20))
+    assert [r.reason for r in read_layer(spark, lake.quarantine, REJECTED).collect()] == ["negative_fare"]
+
+
 def test_readers_see_whole_months_only(spark, workdir):
     lake = _bronze(spark, workdir, [trip(PULocationID=1), trip(PULocationID=2, tpep_pickup_datetime=dt.datetime(2026, 1, 6, 8))])
     other = trip(PULocationID=9, source_month="2026-02")
